@@ -43,3 +43,13 @@ def with_lab_names(rows: DataFrame) -> DataFrame:
 def rename_intake_columns(spaced: DataFrame) -> DataFrame:
     """Apply the lab's twelve renames: spaces to underscores and quality to label."""
     return rename_columns(spaced, LAB_RENAMES)
+
+
+NORMALIZE_HEADER_SQL = r"""
+SELECT file_name, CAST(pos AS INTEGER) AS position,
+       regexp_replace(trim(replace(name, '"', '')), ' +', '_', 'g') AS column_name
+FROM (SELECT file_name,
+             unnest(string_split(regexp_replace(line, '\r$', ''), ';')) AS name,
+             generate_subscripts(string_split(regexp_replace(line, '\r$', ''), ';'), 1) AS pos
+      FROM sample_files WHERE line_no = 1)
+"""

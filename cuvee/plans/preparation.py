@@ -30,3 +30,23 @@ def assemble_features(spark: SparkSession, base_dir: str) -> DataFrame:
 def prepare_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rename, select, drop incomplete rows and assemble features of the validation table."""
     return prep.prepare(read_split(spark, base_dir, "validation"), keep=("sample_id",))
+
+
+_FINITE_OR_INF = " AND ".join(f"{c} IS NOT NULL AND NOT isnan({c})" for c in ("quality", *MEASUREMENTS))
+
+SELECT_COLUMNS_SQL = f"SELECT sample_id, quality AS label, {', '.join(FEATURE_ORDER)} FROM train_samples"
+
+DROP_INCOMPLETE_SQL = f"""
+SELECT sample_id, received_at, quality AS label, {', '.join(MEASUREMENTS)}
+FROM train_samples WHERE {_FINITE_OR_INF}
+"""
+
+ASSEMBLE_FEATURES_SQL = f"""
+SELECT sample_id, quality AS label, [{', '.join(FEATURE_ORDER)}] AS features
+FROM train_samples WHERE {_FINITE_OR_INF}
+"""
+
+PREPARE_DATASET_SQL = f"""
+SELECT sample_id, quality AS label, [{', '.join(FEATURE_ORDER)}] AS features
+FROM validation_samples WHERE {_FINITE_OR_INF}
+"""

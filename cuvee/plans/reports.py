@@ -169,3 +169,110 @@ def preview_rows(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
         .limit(n)
         .select("sample_id", "received_at", F.col(QUALITY).alias("label"), *MEASUREMENTS)
     )
+
+
+_SPLITS_UNION = """
+  SELECT 'train' AS split, * FROM train_samples
+  UNION ALL SELECT 'validation', * FROM validation_samples
+  UNION ALL SELECT 'test', * FROM test_samples"""
+
+_COLUMNS12 = (*MEASUREMENTS, QUALITY)
+
+MISSING_VALUE_REPORT_SQL = "WITH t AS (" + _SPLITS_UNION + ")\n" + "\nUNION ALL\n".join(
+    f"""SELECT split, '{c}' AS column_name, count(*) AS rows,
+       count(*) - count({c}) AS nulls,
+       sum(CASE WHEN isnan({c}) THEN 1 ELSE 0 END) AS nans,
+       sum(CASE WHEN isinf({c}) THEN 1 ELSE 0 END) AS infinities,
+       count(*) - count({c}) + sum(CASE WHEN isnan({c}) THEN 1 ELSE 0 END) AS dropped
+FROM t GROUP BY split"""
+    for c in _COLUMNS12
+)
+
+DUPLICATE_ROWS_REPORT_SQL = """
+WITH t AS (""" + _SPLITS_UNION + """),
+d AS (SELECT DISTINCT * FROM t),
+v AS (SELECT split, sample_id, count(*) AS versions FROM d GROUP BY 1, 2)
+SELECT r.split, r.rows, x.distinct_rows, x.ids, x.reused_ids
+FROM (SELECT split, count(*) AS rows FROM t GROUP BY split) r
+JOIN (SELECT split, sum(versions) AS distinct_rows, count(*) AS ids,
+             sum(CASE WHEN versions >= 2 THEN 1 ELSE 0 END) AS reused_ids FROM v GROUP BY split) x
+  ON r.split = x.split
+"""
+
+MAJORITY_BASELINE_SQL = """
+WITH t AS (""" + _SPLITS_UNION + """),
+c AS (SELECT split, quality AS label, count(*) AS n FROM t
+      WHERE quality IS NOT NULL AND NOT isnan(quality) GROUP BY 1, 2),
+r AS (SELECT split, label, n, sum(n) OVER (PARTITION BY split) AS rows,
+             row_number() OVER (PARTITION BY split ORDER BY n DESC, label ASC) AS k FROM c)
+SELECT split, label AS majority_label, rows, n / rows AS accuracy, (n / rows) * 2.0 * n / (n + rows) AS f1
+FROM r WHERE k = 1
+"""
+
+LATE_ARRIVALS_REPORT_SQL = """
+WITH t AS (""" + _SPLITS_UNION + """)
+SELECT CAST(measured_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS rows,
+       sum(CASE WHEN epoch_us(received_at) - epoch_us(measured_at) > 86400000000 THEN 1 ELSE 0 END) AS late,
+       max(epoch_us(received_at) - epoch_us(measured_at)) / 3600000000.0 AS max_lag_hours
+FROM t WHERE measured_at IS NOT NULL GROUP BY 1
+"""
+
+FEATURE_SUMMARY_SQL = "WITH t AS (" + _SPLITS_UNION + ")\n" + "\nUNION ALL\n".join(
+    f"""SELECT split, '{c}' AS column_name, count(v) AS n, avg(v) AS mean,
+       CASE WHEN count(v) >= 2 THEN stddev_samp(v) END AS stddev, min(v) AS min, max(v) AS max
+FROM (SELECT split, CASE WHEN isfinite({c}) THEN {c} END AS v FROM t) GROUP BY split"""
+    for c in MEASUREMENTS
+)
+
+OUTLIER_ROWS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT sample_id, received_at, '{c}' AS column_name, {c} AS value,
+       CASE WHEN isfinite({c}) THEN ({c} - s.mu) / s.sd END AS z
+FROM train_samples, (SELECT avg({c}) AS mu, stddev_samp({c}) AS sd FROM train_samples WHERE isfinite({c})) s
+WHERE isinf({c}) OR (isfinite({c}) AND abs({c} - s.mu) > 4 * s.sd)"""
+    for c in MEASUREMENTS
+)
+
+PRODUCER_QUALITY_TOPK_SQL = """
+WITH s AS (SELECT producer_id, count(*) AS n, avg(quality) AS mean_quality FROM train_samples
+           WHERE producer_id IS NOT NULL AND isfinite(quality) AND quality BETWEEN 1 AND 10
+             AND floor(quality) = quality GROUP BY 1 HAVING count(*) >= 30),
+r AS (SELECT *, row_number() OVER (ORDER BY mean_quality DESC, n DESC, producer_id ASC) AS k FROM s)
+SELECT CAST(k AS INTEGER) AS rank, r.producer_id, trim(p.producer_name) AS producer_name, n, mean_quality
+FROM r LEFT JOIN producers p ON r.producer_id = p.producer_id WHERE k <= 10
+"""
+
+PREVIEW_ROWS_SQL = f"""
+SELECT sample_id, received_at, quality AS label, {", ".join(MEASUREMENTS)}
+FROM train_samples ORDER BY sample_id NULLS FIRST, received_at NULLS FIRST, quality NULLS FIRST LIMIT 5
+"""
+
+VALIDATE_AND_LOAD_SAMPLES_SQL = (
+    """
+SELECT sample_id, received_at, lower(trim(color)) AS color_norm,
+  CASE WHEN """
+    + " OR ".join(f"{c} IS NULL OR isnan({c})" for c in MEASUREMENTS)
+    + """ THEN 'missing_measurement'
+       WHEN """
+    + " OR ".join(f"isinf({c})" for c in MEASUREMENTS)
+    + """ THEN 'infinite_measurement'
+       WHEN quality IS NULL OR isnan(quality) THEN 'missing_label'
+       WHEN floor(quality) <> quality THEN 'fractional_label'
+       WHEN quality < 1 OR quality > 10 THEN 'label_out_of_range'
+       WHEN lower(trim(color)) IS NULL OR lower(trim(color)) NOT IN ('red', 'white') THEN 'bad_color'
+  END AS reason
+FROM train_samples
+"""
+)
+
+FEATURE_CORRELATION_SQL = (
+    "WITH t AS (SELECT * FROM train_samples WHERE "
+    + " AND ".join(f"isfinite({c})" for c in _COLUMNS12)
+    + ")\n"
+    + "\nUNION ALL\n".join(
+        f"""SELECT '{a}' AS column_a, '{b}' AS column_b,
+       CASE WHEN stddev_pop({a}) = 0 OR stddev_pop({b}) = 0 THEN NULL
+            WHEN '{a}' = '{b}' THEN 1.0 ELSE corr({a}, {b}) END AS r FROM t"""
+        for a in _COLUMNS12
+        for b in _COLUMNS12
+    )
+)

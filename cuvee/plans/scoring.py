@@ -160,3 +160,73 @@ def model_load(spark: SparkSession, base_dir: str, model_id: int = 101, path: st
     loaded = load_model(other, path)
     rows = read_split(other, base_dir, "validation").where(all_finite(MEASUREMENTS))
     return loaded.score(rows, probabilities=False).select("sample_id", "received_at", "prediction")
+
+
+_FINITE = " AND ".join(f"isfinite({c})" for c in MEASUREMENTS)
+
+
+def _scores_sql(table: str, model_id: int, where: str, keep: str) -> str:
+    """DuckDB SQL: (rid, keep..., quality, prediction, probability) for a multinomial model."""
+    terms = "\n".join(f"                 WHEN '{c}' THEN w.weight * r.{c}" for c in MEASUREMENTS)
+    return f"""
+w AS (SELECT class_label, term, weight FROM model_weights WHERE model_id = {model_id}),
+r AS (SELECT row_number() OVER () AS rid, * FROM {table} WHERE {where}),
+s AS (SELECT r.rid, w.class_label,
+             sum(CASE w.term WHEN 'intercept' THEN w.weight
+{terms}
+                 END) AS score
+      FROM r CROSS JOIN w GROUP BY r.rid, w.class_label),
+m AS (SELECT rid, max(score) AS mx, sum(exp(score)) AS z FROM s GROUP BY rid),
+p AS (SELECT s.rid, min(s.class_label) AS k, any_value(exp(m.mx) / m.z) AS probability
+      FROM s JOIN m ON s.rid = m.rid AND s.score = m.mx GROUP BY s.rid),
+scored AS (SELECT {keep}, r.quality AS label, CAST(p.k AS DOUBLE) AS prediction, p.probability
+           FROM r JOIN p ON r.rid = p.rid)"""
+
+
+def _metrics_of_scored(model_id: int) -> str:
+    return f"""
+a AS (SELECT label AS c, count(*) AS n, sum(CASE WHEN label = prediction THEN 1 ELSE 0 END) AS tp
+      FROM scored GROUP BY label),
+q AS (SELECT prediction AS c, count(*) AS mm FROM scored GROUP BY prediction),
+j AS (SELECT a.n, a.tp, coalesce(q.mm, 0) AS mm FROM a LEFT JOIN q ON a.c = q.c)
+SELECT CAST({model_id} AS BIGINT) AS model_id, CAST(coalesce(sum(n), 0) AS BIGINT) AS rows,
+       sum(tp) / sum(n) AS accuracy, sum(n * 2.0 * tp / (n + mm)) / sum(n) AS f1 FROM j"""
+
+
+BATCH_SCORE_JOB_SQL = (
+    "WITH"
+    + _scores_sql("test_samples", 101, _FINITE + " AND isfinite(quality)", "r.sample_id")
+    + ","
+    + _metrics_of_scored(101)
+)
+
+BATCH_PREDICT_JOB_SQL = (
+    "WITH"
+    + _scores_sql("test_samples", 101, _FINITE, "r.sample_id, r.received_at")
+    + "\nSELECT sample_id, received_at, CAST(101 AS BIGINT) AS model_id, prediction, probability FROM scored"
+)
+
+MODEL_LOAD_SQL = (
+    "WITH"
+    + _scores_sql("validation_samples", 101, _FINITE, "r.sample_id, r.received_at")
+    + "\nSELECT sample_id, received_at, prediction FROM scored"
+)
+
+PREVIEW_PREDICTIONS_SQL = (
+    "WITH"
+    + _scores_sql(
+        "validation_samples", 101, _FINITE + " AND isfinite(quality)",
+        "r.sample_id, r.received_at, [" + ", ".join(f"r.{c}" for c in FEATURE_ORDER) + "] AS features",
+    )
+    + "\nSELECT sample_id, features, label, prediction FROM scored ORDER BY sample_id, received_at LIMIT 5"
+)
+
+MODEL_SAVE_SQL = "SELECT model_id, family, class_label, term, weight FROM model_weights WHERE model_id = 101"
+
+REGRESSION_AS_CLASSES_SQL = """
+WITH w AS (SELECT term, weight FROM model_weights WHERE model_id = 103),
+v AS (SELECT * FROM validation_samples WHERE """ + _FINITE + """ AND isfinite(quality)),
+scored AS (SELECT quality AS label,
+       least(greatest(round((SELECT weight FROM w WHERE term = 'intercept') + """ + " + ".join(
+    f"coalesce((SELECT weight FROM w WHERE term = '{c}'), 0) * {c}" for c in MEASUREMENTS
+) + """), 1), 10) AS prediction FROM v),""" + _metrics_of_scored(103)
