@@ -78,7 +78,7 @@ def summarize_classes(classes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     term = F.when(support > 0, support * 2.0 * tp / (support + predicted))
     rows = F.sum(support)
     return classes.groupBy(*by).agg(
-        rows.alias("rows"),
+        F.coalesce(rows, F.lit(0)).cast("bigint").alias("rows"),
         F.when(rows > 0, F.sum(tp) / rows).alias("accuracy"),
         F.when(rows > 0, F.sum(term) / rows).alias("f1"),
     )

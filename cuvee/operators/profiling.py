@@ -145,29 +145,30 @@ def population_stability(
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson r for every ordered pair (a, b), a = b included, over rows with all columns finite.
 
-    One aggregation computes each unordered pair once; r(a, b) = r(b, a) by
-    construction, r(a, a) = 1, and r is null when a column is constant.
+    MLlib computes the matrix with one distributed pass (a tree aggregation
+    of the rows' Gram matrix); only the k x k matrix reaches the driver.
+    r(a, b) = r(b, a), r(a, a) = 1, and r is null when a column is constant.
     """
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.stat import Correlation
+
     cols = list(columns)
     pred = F.lit(True)
     for c in cols:
         pred = pred & is_finite(c)
-    rows = df.where(pred)
-    aggs = [F.stddev_pop(F.col(f"`{c}`")).alias(f"sd_{i}") for i, c in enumerate(cols)]
-    pairs = [(i, j) for i in range(len(cols)) for j in range(i + 1, len(cols))]
-    aggs += [F.corr(F.col(f"`{cols[i]}`"), F.col(f"`{cols[j]}`")).alias(f"r_{i}_{j}") for i, j in pairs]
-    wide = rows.agg(*aggs)
-    entries = []
+    rows = df.where(pred).select(*[F.col(f"`{c}`").cast("double").alias(f"c{i}") for i, c in enumerate(cols)])
+    vec = VectorAssembler(inputCols=[f"c{i}" for i in range(len(cols))], outputCol="v").transform(rows)
+    spread = rows.agg(*[F.stddev_pop(f"c{i}").alias(f"c{i}") for i in range(len(cols))]).first()
+    matrix = Correlation.corr(vec, "v", "pearson").first()[0].toArray()
+    out = []
     for i, a in enumerate(cols):
         for j, b in enumerate(cols):
-            const = (F.col(f"sd_{i}") == 0) | (F.col(f"sd_{j}") == 0) | F.col(f"sd_{i}").isNull() | F.col(f"sd_{j}").isNull()
-            if i == j:
-                r = F.lit(1.0)
-            else:
-                r = F.col(f"r_{min(i, j)}_{max(i, j)}")
-            r = F.when(~const & ~F.isnan(r), r)
-            entries.append(F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), r.alias("r")))
-    return wide.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+            const = not spread[i] or not spread[j]
+            r = None if const else (1.0 if i == j else float(matrix[min(i, j), max(i, j)]))
+            if r is not None and r != r:
+                r = None
+            out.append((a, b, r))
+    return df.sparkSession.createDataFrame(out, "column_a string, column_b string, r double")
 
 
 def outlier_values(
