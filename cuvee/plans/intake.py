@@ -53,3 +53,52 @@ FROM (SELECT file_name,
              generate_subscripts(string_split(regexp_replace(line, '\r$', ''), ';'), 1) AS pos
       FROM sample_files WHERE line_no = 1)
 """
+
+
+_NULL_TOKENS_SQL = "('', 'NA', 'n/a', '?', 'nan', '-')"
+_DECIMAL_SQL = r"'[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)'"
+_LINES_SQL = rf"""
+l AS (SELECT file_name, line_no, line, regexp_replace(line, '\r$', '') AS text FROM sample_files),
+d AS (SELECT file_name, line_no, line, text, list_transform(string_split(text, ';'), lambda x: trim(x)) AS f
+      FROM l WHERE line_no > 1),
+c AS (SELECT *, CASE WHEN text = '' THEN 'blank'
+                     WHEN len(f) <> 12 THEN 'quarantined'
+                     WHEN len(list_filter(f, lambda x: NOT (x IN {_NULL_TOKENS_SQL} OR regexp_full_match(x, {_DECIMAL_SQL})))) > 0
+                       THEN 'quarantined'
+                     ELSE 'parsed' END AS status
+      FROM d)"""
+
+INGEST_SAMPLE_FILES_SQL = (
+    "WITH"
+    + _LINES_SQL
+    + """,
+h AS (SELECT file_name, list_transform(string_split(text, ';'),
+             lambda x: regexp_replace(trim(replace(x, '"', '')), ' +', '_', 'g')) AS names FROM l WHERE line_no = 1)
+SELECT c.file_name, c.line_no, """
+    + ",\n       ".join(
+        f"CASE WHEN list_position(h.names, '{col}') > 0 AND c.f[list_position(h.names, '{col}')] NOT IN {_NULL_TOKENS_SQL} "
+        f"THEN CAST(c.f[list_position(h.names, '{col}')] AS DOUBLE) END AS {col}"
+        for col in intake.INTAKE_COLUMNS
+    )
+    + """
+FROM c LEFT JOIN h ON c.file_name = h.file_name WHERE c.status = 'parsed'
+"""
+)
+
+FILE_INGEST_STATS_SQL = (
+    "WITH"
+    + _LINES_SQL
+    + """,
+p AS (SELECT file_name, line_no + 1 AS line_no, text AS previous_text FROM l)
+SELECT a.file_name, a.lines, coalesce(b.blank, 0) AS blank, coalesce(b.parsed, 0) AS parsed,
+       coalesce(b.quarantined, 0) AS quarantined, coalesce(b.repeated, 0) AS repeated
+FROM (SELECT file_name, count(*) AS lines FROM sample_files GROUP BY 1) a
+LEFT JOIN (SELECT c.file_name,
+                  sum(CASE WHEN status = 'blank' THEN 1 ELSE 0 END) AS blank,
+                  sum(CASE WHEN status = 'parsed' THEN 1 ELSE 0 END) AS parsed,
+                  sum(CASE WHEN status = 'quarantined' THEN 1 ELSE 0 END) AS quarantined,
+                  sum(CASE WHEN c.text = p.previous_text THEN 1 ELSE 0 END) AS repeated
+           FROM c LEFT JOIN p ON c.file_name = p.file_name AND c.line_no = p.line_no GROUP BY 1) b
+  ON a.file_name = b.file_name
+"""
+)

@@ -46,6 +46,8 @@ CASES = {
     "assemble_features": (preparation.assemble_features, preparation.ASSEMBLE_FEATURES_SQL),
     "prepare_dataset": (preparation.prepare_dataset, preparation.PREPARE_DATASET_SQL),
     "normalize_header": (intake.normalize_header, intake.NORMALIZE_HEADER_SQL),
+    "ingest_sample_files": (intake.ingest_sample_files, intake.INGEST_SAMPLE_FILES_SQL),
+    "file_ingest_stats": (intake.file_ingest_stats, intake.FILE_INGEST_STATS_SQL),
 }
 
 
