@@ -157,6 +157,19 @@ def model_from_weights(weights: DataFrame, model_id: int) -> LinearModel:
     return model_from_rows(rows, model_id)
 
 
+def weights_rows(weights: DataFrame, family: str) -> list:
+    """All weight rows of one family's models, in one bounded read."""
+    rows = (
+        weights.where(F.col("family") == family)
+        .select("model_id", "family", "class_label", "term", "weight")
+        .limit(MAX_MODEL_ROWS + 1)
+        .collect()
+    )
+    if len(rows) > MAX_MODEL_ROWS:
+        raise ValueError(f"more than {MAX_MODEL_ROWS} weight rows for {family} models")
+    return rows
+
+
 def model_ids(weights: DataFrame, family: str) -> list[int]:
     """Ids of the saved models of one family, ascending (a catalogue, not data)."""
     rows = (

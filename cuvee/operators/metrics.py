@@ -84,15 +84,64 @@ def summarize_classes(classes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def metrics_from_cells(cells: str = "cells") -> list:
+    """rows, accuracy and weighted F1 from an array of (label, prediction, n) cells.
+
+    The cells of a group are its distinct (label, prediction) pairs, so the
+    array is bounded by the square of the number of distinct values, never
+    by the row count.
+    """
+    def total(arr):
+        return F.aggregate(arr, F.lit(0).cast("bigint"), lambda acc, c: acc + c["n"])
+
+    rows = total(F.col(cells))
+    tp = total(F.filter(cells, lambda c: c["label"] == c["prediction"]))
+    labels = F.array_distinct(F.transform(cells, lambda c: c["label"]))
+
+    def class_term(acc, value):
+        n_c = total(F.filter(cells, lambda c: c["label"] == value))
+        m_c = total(F.filter(cells, lambda c: c["prediction"] == value))
+        tp_c = total(F.filter(cells, lambda c: (c["label"] == value) & (c["prediction"] == value)))
+        return acc + 2.0 * n_c * tp_c / (n_c + m_c)
+
+    f1_sum = F.aggregate(labels, F.lit(0.0), class_term)
+    return [
+        rows.alias("rows"),
+        F.when(rows > 0, tp / rows).alias("accuracy"),
+        F.when(rows > 0, f1_sum / rows).alias("f1"),
+    ]
+
+
+def metrics_from_confusion(
+    confusion: DataFrame,
+    by: Sequence[str] = (),
+    label: str = "label",
+    prediction: str = "prediction",
+) -> DataFrame:
+    """Rows, accuracy and weighted F1 per group from confusion counts (one small shuffle)."""
+    cell = F.struct(
+        F.col(label).cast("double").alias("label"),
+        F.col(prediction).cast("double").alias("prediction"),
+        F.col("n").cast("bigint").alias("n"),
+    )
+    grouped = confusion.groupBy(*by).agg(F.collect_list(cell).alias("cells"))
+    return grouped.select(*by, *metrics_from_cells("cells"))
+
+
 def classification_metrics(
     scored: DataFrame,
     by: Sequence[str] = (),
     label: str = "label",
     prediction: str = "prediction",
 ) -> DataFrame:
-    """Rows, accuracy and weighted F1 per group of labelled scored rows."""
+    """Rows, accuracy and weighted F1 per group of labelled scored rows.
+
+    Two shuffles: the confusion count (combined map-side) and one pass that
+    gathers each group's few confusion cells.  Without grouping columns the
+    result is always one row (rows 0 and null metrics when nothing counts).
+    """
     conf = confusion_counts(scored, by, label, prediction)
-    return summarize_classes(class_counts(conf, by, label, prediction), by)
+    return metrics_from_confusion(conf, by, label, prediction)
 
 
 def per_class_metrics(
@@ -135,7 +184,5 @@ def single_group_metrics(
     prediction: str = "prediction",
 ) -> DataFrame:
     """Metrics of the rows where ``key == value``; one row even when there are none."""
-    spark = scored.sparkSession
-    metrics = classification_metrics(scored.where(F.col(key) == value), (key,), label, prediction)
-    group = spark.range(1).select(F.lit(value).cast("bigint").alias(key))
-    return with_all_groups(metrics, group, (key,))
+    metrics = classification_metrics(scored.where(F.col(key) == value), (), label, prediction)
+    return metrics.select(F.lit(value).cast("bigint").alias(key), "rows", "accuracy", "f1")

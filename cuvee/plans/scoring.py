@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cuvee.functions.columns import all_finite
 from cuvee.operators import metrics
-from cuvee.operators.linear_model import LinearModel, model_from_weights, model_ids
+from cuvee.operators.linear_model import LinearModel, model_from_rows, model_from_weights, weights_rows
 from cuvee.operators.prepare import assemble_features, evaluation_rows
 from cuvee.schema import FEATURE_ORDER, MEASUREMENTS, QUALITY
 from cuvee.sources.model_store import load_model, read_model_rows, save_model
@@ -72,24 +72,28 @@ def score_all_models_validation(spark: SparkSession, base_dir: str) -> DataFrame
     """Score validation rows with every saved multinomial model and rank models by weighted F1.
 
     One scan: each row gets every model's prediction, then the rows are
-    exploded into (model_id, prediction) pairs for one confusion count.
+    exploded into (model_id, prediction) pairs for one confusion count.  The
+    ranking window sees one row per model.
     """
+    from pyspark.sql import Window
+
     weights = read_table(spark, base_dir, "model_weights")
-    ids = model_ids(weights, "multinomial")
+    rows_by_model: dict[int, list] = {}
+    for r in weights_rows(weights, "multinomial"):
+        rows_by_model.setdefault(int(r["model_id"]), []).append(r)
     rows = evaluation_rows(read_split(spark, base_dir, "validation"))
     preds = []
-    for mid in ids:
-        model = model_from_weights(weights, mid)
-        top = F.array_max(F.array(*model.score_columns()))
-        pred = (F.array_position(F.array(*model.score_columns()), top) - 1).cast("double")
+    for mid in sorted(rows_by_model):
+        model = model_from_rows(rows_by_model[mid], mid)
+        scores = F.array(*model.score_columns())
+        pred = (F.array_position(scores, F.array_max(scores)) - 1).cast("double")
         preds.append(F.struct(F.lit(mid).cast("bigint").alias("model_id"), pred.alias("prediction")))
     long = rows.select(F.col(QUALITY).alias("label"), F.explode(F.array(*preds)).alias("p")).select(
         "label", "p.model_id", "p.prediction"
     )
     m = metrics.classification_metrics(long, ("model_id",))
-    ranked = sorted(m.collect(), key=lambda r: (-(r["f1"] if r["f1"] is not None else float("-inf")), r["model_id"]))
-    out = [(r["model_id"], r["rows"], r["accuracy"], r["f1"], i + 1) for i, r in enumerate(ranked)]
-    return spark.createDataFrame(out, "model_id bigint, rows bigint, accuracy double, f1 double, rank int")
+    rank = F.row_number().over(Window.orderBy(F.col("f1").desc_nulls_last(), F.col("model_id").asc()))
+    return m.select("model_id", "rows", "accuracy", "f1", rank.cast("int").alias("rank"))
 
 
 def _regression_rows(spark: SparkSession, base_dir: str, model_id: int):

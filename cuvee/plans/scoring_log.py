@@ -157,8 +157,9 @@ METRICS_BY_MONTH_SQL = _metrics_sql(
 def metrics_rollup_color_country(spark: SparkSession, base_dir: str, model_id: int = 101) -> DataFrame:
     """One model's metrics by color and producer country, with color subtotals and a grand total.
 
-    The confusion counts are taken once at the finest level; subtotals
-    re-aggregate those counts (a handful of rows per group), not the log.
+    One grouping-sets aggregation counts (label, prediction) cells at all three
+    levels at once (expanded and combined map-side); a second small pass
+    turns each group's cells into metrics.
     """
     log = _log(spark, base_dir).where((F.col("model_id") == model_id) & is_present("label"))
     cur = current_samples(spark, base_dir)
@@ -166,21 +167,19 @@ def metrics_rollup_color_country(spark: SparkSession, base_dir: str, model_id: i
     joined = (
         log.join(cur, on="sample_id", how="inner")
         .join(broadcast_if_small(producers), on="producer_id", how="left")
-        .withColumn("color_norm", norm_text("color"))
+        .select(norm_text("color").alias("color_norm"), "country_norm", "label", "prediction")
     )
-    conf = metrics.confusion_counts(joined, ("color_norm", "country_norm")).cache()
-    levels = []
-    for level, keys in ((0, ("color_norm", "country_norm")), (1, ("color_norm",)), (2, ())):
-        rolled = conf.groupBy(*keys, "label", "prediction").agg(F.sum("n").alias("n"))
-        m = metrics.summarize_classes(metrics.class_counts(rolled, keys), keys)
-        for missing in ("color_norm", "country_norm"):
-            if missing not in keys:
-                m = m.withColumn(missing, F.lit(None).cast("string"))
-        levels.append(m.select(F.lit(level).alias("level"), "color_norm", "country_norm", "rows", "accuracy", "f1"))
-    out = levels[0]
-    for m in levels[1:]:
-        out = out.unionByName(m)
-    return out
+    cells = joined.groupingSets(
+        [["color_norm", "country_norm", "label", "prediction"], ["color_norm", "label", "prediction"], ["label", "prediction"]],
+        "color_norm",
+        "country_norm",
+        "label",
+        "prediction",
+    ).agg(F.count(F.lit(1)).alias("n"), F.grouping_id().alias("gid"))
+    # grouping_id bits are color, country, label, prediction: 0, 4 (country rolled up), 12 (both).
+    level = F.when(F.col("gid") == 0, 0).when(F.col("gid") == 4, 1).otherwise(2)
+    m = metrics.metrics_from_confusion(cells.withColumn("level", level), ("level", "color_norm", "country_norm"))
+    return m.select(F.col("level").cast("int"), "color_norm", "country_norm", "rows", "accuracy", "f1")
 
 
 def scoring_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -255,3 +254,32 @@ SELECT model_id, CAST(CASE WHEN probability = 1.0 THEN 9 ELSE floor(probability
        avg(CASE WHEN prediction = label THEN 1.0 ELSE 0.0 END) AS accuracy
 FROM ({_COUNTED} AND probability IS NOT NULL AND NOT isnan(probability)) t GROUP BY 1, 2
 """
+
+
+_CURRENT_SQL = """
+SELECT sample_id, producer_id, color FROM (
+  SELECT *, row_number() OVER (PARTITION BY sample_id
+                               ORDER BY received_at DESC, producer_id DESC NULLS LAST, color DESC NULLS LAST) AS k
+  FROM (SELECT sample_id, received_at, producer_id, color FROM test_samples
+        UNION ALL SELECT sample_id, received_at, producer_id, color FROM validation_samples) u) t
+WHERE k = 1"""
+
+METRICS_BY_PRODUCER_SQL = _metrics_sql(
+    "model_id, producer_id",
+    f"SELECT l.*, c.producer_id FROM ({_COUNTED}) l JOIN ({_CURRENT_SQL}) c ON l.sample_id = c.sample_id",
+)
+
+_ROLLUP_SOURCE = f"""
+SELECT l.label, l.prediction, lower(trim(c.color)) AS color_norm, lower(trim(p.country)) AS country_norm
+FROM ({_COUNTED} AND model_id = 101) l JOIN ({_CURRENT_SQL}) c ON l.sample_id = c.sample_id
+LEFT JOIN producers p ON c.producer_id = p.producer_id"""
+
+METRICS_ROLLUP_COLOR_COUNTRY_SQL = (
+    "SELECT 0 AS level, color_norm, country_norm, rows, accuracy, f1 FROM ("
+    + _metrics_sql("color_norm, country_norm", _ROLLUP_SOURCE)
+    + ") a\nUNION ALL SELECT 1, color_norm, NULL, rows, accuracy, f1 FROM ("
+    + _metrics_sql("color_norm", _ROLLUP_SOURCE)
+    + ") b\nUNION ALL SELECT 2, NULL, NULL, rows, accuracy, f1 FROM ("
+    + _metrics_sql("", _ROLLUP_SOURCE)
+    + ") c"
+)

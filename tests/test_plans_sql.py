@@ -32,6 +32,8 @@ CASES = {
     "per_class_metrics": (scoring_log.per_class_metrics, scoring_log.PER_CLASS_METRICS_SQL),
     "metrics_by_model": (scoring_log.metrics_by_model, scoring_log.METRICS_BY_MODEL_SQL),
     "metrics_by_month": (scoring_log.metrics_by_month, scoring_log.METRICS_BY_MONTH_SQL),
+    "metrics_by_producer": (scoring_log.metrics_by_producer, scoring_log.METRICS_BY_PRODUCER_SQL),
+    "metrics_rollup_color_country": (scoring_log.metrics_rollup_color_country, scoring_log.METRICS_ROLLUP_COLOR_COUNTRY_SQL),
     "scoring_coverage": (scoring_log.scoring_coverage, scoring_log.SCORING_COVERAGE_SQL),
     "calibration_by_bucket": (scoring_log.calibration_by_bucket, scoring_log.CALIBRATION_BY_BUCKET_SQL),
     "regression_metrics": (scoring.regression_metrics, scoring.REGRESSION_METRICS_SQL),
