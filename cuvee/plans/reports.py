@@ -276,3 +276,39 @@ FEATURE_CORRELATION_SQL = (
         for b in _COLUMNS12
     )
 )
+
+
+def _long_sql(table: str) -> str:
+    cols = ", ".join(MEASUREMENTS)
+    return (
+        f"SELECT column_name, value FROM (UNPIVOT (SELECT {cols} FROM {table}) "
+        f"ON {cols} INTO NAME column_name VALUE value) WHERE isfinite(value)"
+    )
+
+
+FEATURE_DRIFT_PSI_SQL = f"""
+WITH tr AS ({_long_sql("train_samples")}),
+te AS ({_long_sql("test_samples")}),
+names AS (SELECT * FROM (VALUES {", ".join(f"('{c}')" for c in MEASUREMENTS)}) v(column_name)),
+st AS (SELECT column_name, min(value) AS lo, max(value) AS hi, count(*) AS n FROM tr GROUP BY 1),
+tn AS (SELECT column_name, count(*) AS n FROM te GROUP BY 1),
+b AS (SELECT 'e' AS side, t.column_name,
+             CAST(least(greatest(floor((t.value - st.lo) / ((st.hi - st.lo) / 10)), 0), 9) AS INTEGER) AS bin
+      FROM tr t JOIN st ON t.column_name = st.column_name WHERE st.hi > st.lo
+      UNION ALL
+      SELECT 'a', t.column_name,
+             CAST(least(greatest(floor((t.value - st.lo) / ((st.hi - st.lo) / 10)), 0), 9) AS INTEGER)
+      FROM te t JOIN st ON t.column_name = st.column_name WHERE st.hi > st.lo),
+c AS (SELECT column_name, side, bin, count(*) AS n FROM b GROUP BY ALL),
+g AS (SELECT st.column_name, r.bin FROM st CROSS JOIN (SELECT range AS bin FROM range(10)) r),
+s AS (SELECT g.column_name,
+             sum((greatest(coalesce(ca.n, 0) / tn.n, 0.0001) - greatest(coalesce(ce.n, 0) / st.n, 0.0001))
+                 * ln(greatest(coalesce(ca.n, 0) / tn.n, 0.0001) / greatest(coalesce(ce.n, 0) / st.n, 0.0001))) AS psi
+      FROM g JOIN st ON g.column_name = st.column_name JOIN tn ON g.column_name = tn.column_name
+      LEFT JOIN c ce ON ce.column_name = g.column_name AND ce.side = 'e' AND ce.bin = g.bin
+      LEFT JOIN c ca ON ca.column_name = g.column_name AND ca.side = 'a' AND ca.bin = g.bin
+      WHERE st.hi > st.lo GROUP BY g.column_name)
+SELECT names.column_name, coalesce(st.n, 0) AS train_n, coalesce(tn.n, 0) AS test_n, s.psi
+FROM names LEFT JOIN st ON names.column_name = st.column_name
+LEFT JOIN tn ON names.column_name = tn.column_name LEFT JOIN s ON names.column_name = s.column_name
+"""

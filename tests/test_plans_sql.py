@@ -20,6 +20,7 @@ CASES = {
     "majority_baseline": (reports.majority_baseline, reports.MAJORITY_BASELINE_SQL),
     "late_arrivals_report": (reports.late_arrivals_report, reports.LATE_ARRIVALS_REPORT_SQL),
     "feature_summary": (reports.feature_summary, reports.FEATURE_SUMMARY_SQL),
+    "feature_drift_psi": (reports.feature_drift_psi, reports.FEATURE_DRIFT_PSI_SQL),
     "feature_correlation": (reports.feature_correlation, reports.FEATURE_CORRELATION_SQL),
     "outlier_rows": (reports.outlier_rows, reports.OUTLIER_ROWS_SQL),
     "producer_quality_topk": (reports.producer_quality_topk, reports.PRODUCER_QUALITY_TOPK_SQL),
