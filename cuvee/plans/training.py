@@ -25,7 +25,7 @@ from cuvee.sources.model_store import load_model, save_model
 from cuvee.sources.tables import new_work_dir, read_split, read_table
 
 # Fits submitted at once; each fit is itself distributed.
-FIT_PARALLELISM = 4
+FIT_PARALLELISM = 10
 
 
 def _cols(df: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
