@@ -1,40 +1,46 @@
 """A curated sample table with one current row per sample, kept by upserts.
 
-Each merge writes a new version folder (``v000001``, ``v000002``, ...) next
-to the previous ones: the new version is the newest row per sample of the
-previous version and the batch.  Writing a version cuts the lineage, so a
-long run of merges never builds an ever-growing plan, and a failed merge
-leaves the last complete version in place.
+Each merge writes a new version folder (``version=1``, ``version=2``, ...)
+under the table folder: the newest row per sample of the previous version
+and the batch.  Writing a version cuts the lineage, so a long run of merges
+never builds an ever-growing plan, and a failed merge leaves the last
+complete version in place (Spark's commit protocol publishes a version only
+when its write succeeds).  Versions are found through Spark's file listing,
+so the table may live on any Hadoop-compatible file system.
 """
 
 from __future__ import annotations
 
-import os
+import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from cuvee.operators.samples import merge_corrections
 
+_VERSION = re.compile(r"/version=(\d+)/")
 
-def _versions(table_dir: str) -> list[str]:
-    local = table_dir.removeprefix("file:")
-    if not os.path.isdir(local):
+
+def versions(spark: SparkSession, table_dir: str) -> list[int]:
+    """Committed version numbers of the curated table, ascending."""
+    try:
+        files = spark.read.parquet(table_dir).inputFiles()
+    except AnalysisException:
         return []
-    done = [d for d in sorted(os.listdir(local)) if d.startswith("v") and os.path.exists(os.path.join(local, d, "_SUCCESS"))]
-    return done
+    return sorted({int(m.group(1)) for f in files if (m := _VERSION.search(f))})
 
 
 def current_version(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """The latest complete version of the curated table, or None before the first merge."""
-    versions = _versions(table_dir)
-    return spark.read.parquet(f"{table_dir}/{versions[-1]}") if versions else None
+    """The latest version of the curated table, or None before the first merge."""
+    found = versions(spark, table_dir)
+    return spark.read.parquet(f"{table_dir}/version={found[-1]}") if found else None
 
 
 def merge_batch(spark: SparkSession, table_dir: str, batch: DataFrame) -> DataFrame:
     """Upsert ``batch`` into the curated table at ``table_dir`` and return the new version."""
-    versions = _versions(table_dir)
-    current = current_version(spark, table_dir)
+    found = versions(spark, table_dir)
+    current = spark.read.parquet(f"{table_dir}/version={found[-1]}") if found else None
     merged = merge_corrections(current, batch)
-    target = f"{table_dir}/v{len(versions) + 1:06d}"
+    target = f"{table_dir}/version={(found[-1] if found else 0) + 1}"
     merged.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
