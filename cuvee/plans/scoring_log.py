@@ -283,3 +283,10 @@ METRICS_ROLLUP_COLOR_COUNTRY_SQL = (
     + _metrics_sql("", _ROLLUP_SOURCE)
     + ") c"
 )
+
+CONFIDENT_ERRORS_TOPK_SQL = f"""
+SELECT model_id, CAST(k AS INTEGER) AS rank, sample_id, scored_at, label, prediction, probability FROM (
+  SELECT *, row_number() OVER (PARTITION BY model_id ORDER BY probability DESC, sample_id ASC, scored_at ASC) AS k
+  FROM ({_COUNTED} AND probability IS NOT NULL AND NOT isnan(probability) AND prediction <> label) t) r
+WHERE k <= 20
+"""

@@ -102,8 +102,9 @@ def linreg_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     return model.weights_frame(spark).select("term", "weight")
 
 
-def _param_sets(spark: SparkSession, base_dir: str, family: str) -> list:
-    grid = read_table(spark, base_dir, "param_grid").where(F.col("family") == family).orderBy("set_id")
+def _param_sets(spark: SparkSession, base_dir: str, *families: str) -> list:
+    """Grid rows of the given families, by set_id (a settings table, bounded in size)."""
+    grid = read_table(spark, base_dir, "param_grid").where(F.col("family").isin(*families)).orderBy("set_id")
     return grid.limit(10_000).collect()
 
 
@@ -175,14 +176,16 @@ def compare_models(spark: SparkSession, base_dir: str) -> DataFrame:
     train = _persist(_cols(training_rows(read_split(spark, base_dir, "train"))))
     validation = _persist(_cols(evaluation_rows(read_split(spark, base_dir, "validation"))))
     try:
-        best = {}
-        for fam in families:
-            sets = _param_sets(spark, base_dir, fam)
-            if sets:
-                best[fam] = _best(_evaluate_sets(sets, train, validation))
+        sets = _param_sets(spark, base_dir, *families)
+        results = dict(zip((int(r["set_id"]) for r in sets), _evaluate_sets(sets, train, validation)))
     finally:
         train.unpersist()
         validation.unpersist()
+    best = {}
+    for fam in families:
+        mine = [results[int(r["set_id"])] for r in sets if r["family"] == fam]
+        if mine:
+            best[fam] = _best(mine)
     scores = sorted((r[2] if r[2] is not None else float("-inf")) for r in best.values())
     rows = []
     for fam, (sid, acc, f1) in best.items():

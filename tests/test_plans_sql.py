@@ -37,6 +37,7 @@ CASES = {
     "metrics_rollup_color_country": (scoring_log.metrics_rollup_color_country, scoring_log.METRICS_ROLLUP_COLOR_COUNTRY_SQL),
     "scoring_coverage": (scoring_log.scoring_coverage, scoring_log.SCORING_COVERAGE_SQL),
     "calibration_by_bucket": (scoring_log.calibration_by_bucket, scoring_log.CALIBRATION_BY_BUCKET_SQL),
+    "confident_errors_topk": (scoring_log.confident_errors_topk, scoring_log.CONFIDENT_ERRORS_TOPK_SQL),
     "regression_metrics": (scoring.regression_metrics, scoring.REGRESSION_METRICS_SQL),
     "regression_as_classes": (scoring.regression_as_classes, scoring.REGRESSION_AS_CLASSES_SQL),
     "batch_score_job": (scoring.batch_score_job, scoring.BATCH_SCORE_JOB_SQL),
