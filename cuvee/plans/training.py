@@ -24,8 +24,11 @@ from cuvee.schema import FEATURE_ORDER, MEASUREMENTS, QUALITY
 from cuvee.sources.model_store import load_model, save_model
 from cuvee.sources.tables import new_work_dir, read_split, read_table
 
-# Fits submitted at once; each fit is itself distributed.
+# Fits submitted at once when the training set is small; each fit is itself distributed.
 FIT_PARALLELISM = 10
+# Each concurrent fit caches its own copy of the training rows, so concurrency
+# is limited to about this many training rows held at once across the cluster.
+CONCURRENT_FIT_ROWS = 200_000_000
 
 
 def _cols(df: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
@@ -132,6 +135,17 @@ def _non_negative(df: DataFrame) -> DataFrame:
     return df.where(pred)
 
 
+def fit_parallelism(train: DataFrame, wanted: int = FIT_PARALLELISM) -> int:
+    """How many fits to run side by side on ``train`` (persisted; counting also fills the cache).
+
+    Small training sets gain from concurrency because a fit's many short
+    jobs leave the cluster idle; large ones run one fit at a time so the
+    cached copies fit in memory.
+    """
+    rows = train.count()
+    return max(1, min(wanted, CONCURRENT_FIT_ROWS // max(rows, 1)))
+
+
 def _evaluate_sets(
     sets: list, train: DataFrame, validation: DataFrame
 ) -> list[tuple[int, float | None, float | None]]:
@@ -146,7 +160,7 @@ def _evaluate_sets(
         acc, f1 = (m[0]["accuracy"], m[0]["f1"]) if m else (None, None)
         return int(row["set_id"]), acc, f1
 
-    with ThreadPoolExecutor(max_workers=FIT_PARALLELISM) as pool:
+    with ThreadPoolExecutor(max_workers=fit_parallelism(train)) as pool:
         return list(pool.map(run, sets))
 
 
@@ -251,7 +265,7 @@ def cross_validate(spark: SparkSession, base_dir: str, folds: int = 5) -> DataFr
             m = _score_metrics(model.predict, test_rows, "fold").collect()
             return int(row["set_id"]), k, (m[0]["f1"] if m else None)
 
-        with ThreadPoolExecutor(max_workers=FIT_PARALLELISM) as pool:
+        with ThreadPoolExecutor(max_workers=fit_parallelism(train)) as pool:
             results = list(pool.map(run, jobs))
     finally:
         train.unpersist()

@@ -71,3 +71,14 @@ def test_matches_brute_force(spark, pairs):
     assert row[0]["rows"] == n
     assert row[0]["accuracy"] == pytest.approx(acc)
     assert row[0]["f1"] == pytest.approx(f1)
+
+
+def test_equals_mllib_evaluator(spark):
+    from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+
+    pairs = HAND + [(4.5, 5), (8, 8), (3, 8), (8, 6)]
+    df = frame(spark, pairs)
+    ours = metrics.classification_metrics(df).first()
+    for name, value in (("f1", ours["f1"]), ("accuracy", ours["accuracy"])):
+        ev = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction", metricName=name)
+        assert ev.evaluate(df) == pytest.approx(value)
