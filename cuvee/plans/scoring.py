@@ -169,22 +169,32 @@ def model_load(spark: SparkSession, base_dir: str, model_id: int = 101, path: st
 _FINITE = " AND ".join(f"isfinite({c})" for c in MEASUREMENTS)
 
 
+def _weights_sql(model_id: int) -> str:
+    """DuckDB SQL: one row per class with its intercept ``b`` and a weight column per measurement."""
+    cols = ", ".join(f"max(CASE WHEN term = '{c}' THEN weight END) AS w_{c}" for c in FEATURE_ORDER)
+    return f"""SELECT class_label, max(CASE WHEN term = 'intercept' THEN weight END) AS b, {cols}
+FROM model_weights WHERE model_id = {model_id} GROUP BY class_label"""
+
+
+def _score_expr() -> str:
+    """Intercept plus weight times measurement, added in feature order as the scorer does."""
+    expr = "w.b"
+    for c in FEATURE_ORDER:
+        expr = f"({expr} + CASE WHEN w.w_{c} IS NULL THEN 0.0 ELSE w.w_{c} * r.{c} END)"
+    return expr
+
+
 def _scores_sql(table: str, model_id: int, where: str, keep: str) -> str:
-    """DuckDB SQL: (rid, keep..., quality, prediction, probability) for a multinomial model."""
-    terms = "\n".join(f"                 WHEN '{c}' THEN w.weight * r.{c}" for c in MEASUREMENTS)
+    """DuckDB SQL: scored (keep..., label, prediction, probability) for a multinomial model."""
     return f"""
-w AS (SELECT class_label, term, weight FROM model_weights WHERE model_id = {model_id}),
+w AS ({_weights_sql(model_id)}),
 r AS (SELECT row_number() OVER () AS rid, * FROM {table} WHERE {where}),
-s AS (SELECT r.rid, w.class_label,
-             sum(CASE w.term WHEN 'intercept' THEN w.weight
-{terms}
-                 END) AS score
-      FROM r CROSS JOIN w GROUP BY r.rid, w.class_label),
-m AS (SELECT rid, max(score) AS mx, sum(exp(score)) AS z FROM s GROUP BY rid),
-p AS (SELECT s.rid, min(s.class_label) AS k, any_value(exp(m.mx) / m.z) AS probability
-      FROM s JOIN m ON s.rid = m.rid AND s.score = m.mx GROUP BY s.rid),
-scored AS (SELECT {keep}, r.quality AS label, CAST(p.k AS DOUBLE) AS prediction, p.probability
-           FROM r JOIN p ON r.rid = p.rid)"""
+s AS (SELECT r.rid, w.class_label, {_score_expr()} AS score FROM r CROSS JOIN w),
+m AS (SELECT rid, max(score) AS mx FROM s GROUP BY rid),
+p AS (SELECT s.rid, min(s.class_label) AS k FROM s JOIN m ON s.rid = m.rid AND s.score = m.mx GROUP BY s.rid),
+pr AS (SELECT s.rid, 1.0 / sum(exp(s.score - m.mx)) AS probability FROM s JOIN m ON s.rid = m.rid GROUP BY s.rid),
+scored AS (SELECT {keep}, r.quality AS label, CAST(p.k AS DOUBLE) AS prediction, pr.probability
+           FROM r JOIN p ON r.rid = p.rid JOIN pr ON r.rid = pr.rid)"""
 
 
 def _metrics_of_scored(model_id: int) -> str:
@@ -234,3 +244,18 @@ scored AS (SELECT quality AS label,
        least(greatest(round((SELECT weight FROM w WHERE term = 'intercept') + """ + " + ".join(
     f"coalesce((SELECT weight FROM w WHERE term = '{c}'), 0) * {c}" for c in MEASUREMENTS
 ) + """), 1), 10) AS prediction FROM v),""" + _metrics_of_scored(103)
+
+
+_USED = " AND ".join(f"(u.w_{c} IS NULL OR isfinite(v.{c}))" for c in FEATURE_ORDER)
+
+PREDICT_SQL = f"""
+WITH w AS ({_weights_sql(102)}),
+u AS (SELECT {", ".join(f"max(w_{c}) AS w_{c}" for c in FEATURE_ORDER)} FROM w),
+r AS (SELECT row_number() OVER () AS rid, v.* FROM validation_samples v CROSS JOIN u WHERE {_USED}),
+sc AS (SELECT r.rid, w.class_label, {_score_expr()} AS score FROM r CROSS JOIN w),
+agg AS (SELECT rid, list(score ORDER BY class_label) AS scores, max(score) AS mx FROM sc GROUP BY rid)
+SELECT r.sample_id, agg.scores,
+       list_transform(agg.scores, lambda s: exp(s - agg.mx) / list_sum(list_transform(agg.scores, lambda t: exp(t - agg.mx)))) AS probabilities,
+       CAST(list_position(agg.scores, agg.mx) - 1 AS DOUBLE) AS prediction
+FROM agg JOIN r ON agg.rid = r.rid
+"""
