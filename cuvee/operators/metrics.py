@@ -124,7 +124,7 @@ def metrics_from_confusion(
         F.col(prediction).cast("double").alias("prediction"),
         F.col("n").cast("bigint").alias("n"),
     )
-    grouped = confusion.groupBy(*by).agg(F.collect_list(cell).alias("cells"))
+    grouped = confusion.groupBy(*by).agg(F.array_sort(F.collect_list(cell)).alias("cells"))
     return grouped.select(*by, *metrics_from_cells("cells"))
 
 

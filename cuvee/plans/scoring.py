@@ -259,3 +259,26 @@ SELECT r.sample_id, agg.scores,
        CAST(list_position(agg.scores, agg.mx) - 1 AS DOUBLE) AS prediction
 FROM agg JOIN r ON agg.rid = r.rid
 """
+
+
+_ALL_WEIGHTS_SQL = "SELECT model_id, class_label, max(CASE WHEN term = 'intercept' THEN weight END) AS b, " + ", ".join(
+    f"max(CASE WHEN term = '{c}' THEN weight END) AS w_{c}" for c in FEATURE_ORDER
+) + " FROM model_weights WHERE family = 'multinomial' GROUP BY model_id, class_label"
+
+SCORE_ALL_MODELS_VALIDATION_SQL = f"""
+WITH w AS ({_ALL_WEIGHTS_SQL}),
+r AS (SELECT row_number() OVER () AS rid, * FROM validation_samples WHERE {_FINITE} AND isfinite(quality)),
+s AS (SELECT w.model_id, r.rid, w.class_label, {_score_expr()} AS score FROM r CROSS JOIN w),
+m AS (SELECT model_id, rid, max(score) AS mx FROM s GROUP BY 1, 2),
+p AS (SELECT s.model_id, s.rid, CAST(min(s.class_label) AS DOUBLE) AS prediction
+      FROM s JOIN m ON s.model_id = m.model_id AND s.rid = m.rid AND s.score = m.mx GROUP BY 1, 2),
+scored AS (SELECT p.model_id, r.quality AS label, p.prediction FROM p JOIN r ON p.rid = r.rid),
+a AS (SELECT model_id, label AS c, count(*) AS n, sum(CASE WHEN label = prediction THEN 1 ELSE 0 END) AS tp
+      FROM scored GROUP BY 1, 2),
+q AS (SELECT model_id, prediction AS c, count(*) AS mm FROM scored GROUP BY 1, 2),
+j AS (SELECT a.model_id, a.n, a.tp, coalesce(q.mm, 0) AS mm FROM a LEFT JOIN q ON a.model_id = q.model_id AND a.c = q.c),
+g AS (SELECT model_id, sum(n) AS rows, sum(tp) / sum(n) AS accuracy, sum(n * 2.0 * tp / (n + mm)) / sum(n) AS f1
+      FROM j GROUP BY model_id)
+SELECT model_id, rows, accuracy, f1, CAST(row_number() OVER (ORDER BY f1 DESC NULLS LAST, model_id) AS INTEGER) AS rank
+FROM g
+"""

@@ -42,6 +42,7 @@ CASES = {
     "regression_as_classes": (scoring.regression_as_classes, scoring.REGRESSION_AS_CLASSES_SQL),
     "batch_score_job": (scoring.batch_score_job, scoring.BATCH_SCORE_JOB_SQL),
     "predict": (scoring.predict, scoring.PREDICT_SQL),
+    "score_all_models_validation": (scoring.score_all_models_validation, scoring.SCORE_ALL_MODELS_VALIDATION_SQL),
     "batch_predict_job": (scoring.batch_predict_job, scoring.BATCH_PREDICT_JOB_SQL),
     "model_load": (scoring.model_load, scoring.MODEL_LOAD_SQL),
     "model_save": (scoring.model_save, scoring.MODEL_SAVE_SQL),
