@@ -169,15 +169,3 @@ def weights_rows(weights: DataFrame, family: str) -> list:
         raise ValueError(f"more than {MAX_MODEL_ROWS} weight rows for {family} models")
     return rows
 
-
-def model_ids(weights: DataFrame, family: str) -> list[int]:
-    """Ids of the saved models of one family, ascending (a catalogue, not data)."""
-    rows = (
-        weights.where(F.col("family") == family)
-        .select("model_id")
-        .distinct()
-        .orderBy("model_id")
-        .limit(MAX_MODEL_ROWS + 1)
-        .collect()
-    )
-    return [int(r["model_id"]) for r in rows]

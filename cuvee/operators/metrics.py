@@ -72,18 +72,6 @@ def class_counts(
     )
 
 
-def summarize_classes(classes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per group: rows, accuracy and weighted F1 from per-class counts."""
-    support, predicted, tp = F.col("support"), F.col("predicted"), F.col("tp")
-    term = F.when(support > 0, support * 2.0 * tp / (support + predicted))
-    rows = F.sum(support)
-    return classes.groupBy(*by).agg(
-        F.coalesce(rows, F.lit(0)).cast("bigint").alias("rows"),
-        F.when(rows > 0, F.sum(tp) / rows).alias("accuracy"),
-        F.when(rows > 0, F.sum(term) / rows).alias("f1"),
-    )
-
-
 def metrics_from_cells(cells: str = "cells") -> list:
     """rows, accuracy and weighted F1 from an array of (label, prediction, n) cells.
 

@@ -179,10 +179,3 @@ def late_arrivals(samples: DataFrame, late_after_hours: float = 24.0) -> DataFra
         (F.max("lag") / 3_600_000_000.0).alias("max_lag_hours"),
     )
 
-
-def finite_filter(columns: Sequence[str]):
-    """Predicate: all ``columns`` finite."""
-    pred = F.lit(True)
-    for c in columns:
-        pred = pred & is_finite(c)
-    return pred

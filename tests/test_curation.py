@@ -38,3 +38,15 @@ def test_merge_is_idempotent_and_order_free(spark, tmp_dir):
         assert curation.versions(spark, table) == list(range(1, len(order) + 1))
     assert results[0] == results[1]
     assert len(results[0]) == 3
+
+
+def test_salted_join_equals_plain_join(spark):
+    from cuvee.operators.samples import join_dimension
+
+    # Made-up facts where one key holds most rows.
+    facts = spark.createDataFrame([(i, 1 if i % 5 else i % 3) for i in range(300)], "line_no bigint, k bigint")
+    dim = spark.createDataFrame([(1, "hot"), (2, "cold")], "k bigint, name string")
+    plain = sorted(tuple(r) for r in facts.join(dim, on="k", how="left").select("line_no", "k", "name").collect())
+    for bound in (10, 0):
+        got = join_dimension(facts, dim, "k", "left", spread="line_no", max_rows=bound)
+        assert sorted(tuple(r) for r in got.select("line_no", "k", "name").collect()) == plain
