@@ -102,3 +102,22 @@ LEFT JOIN (SELECT c.file_name,
   ON a.file_name = b.file_name
 """
 )
+
+
+def ingest_quarantine_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Malformed intake lines with file, line number, reason and text, to send back to the lab.
+
+    ``reason`` is ``field_count`` (not 12 fields) or ``bad_field`` (a field
+    that is neither a null marker nor a dot-decimal number).
+    """
+    return intake.quarantined_lines(intake.classify_lines(_lines(spark, base_dir)))
+
+
+INGEST_QUARANTINE_REPORT_SQL = (
+    "WITH"
+    + _LINES_SQL
+    + """
+SELECT file_name, line_no, CASE WHEN len(f) <> 12 THEN 'field_count' ELSE 'bad_field' END AS reason, line
+FROM c WHERE status = 'quarantined'
+"""
+)

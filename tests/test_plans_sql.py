@@ -54,6 +54,7 @@ CASES = {
     "normalize_header": (intake.normalize_header, intake.NORMALIZE_HEADER_SQL),
     "ingest_sample_files": (intake.ingest_sample_files, intake.INGEST_SAMPLE_FILES_SQL),
     "file_ingest_stats": (intake.file_ingest_stats, intake.FILE_INGEST_STATS_SQL),
+    "ingest_quarantine_report": (intake.ingest_quarantine_report, intake.INGEST_QUARANTINE_REPORT_SQL),
 }
 
 
