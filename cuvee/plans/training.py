@@ -40,26 +40,20 @@ def _persist(df: DataFrame) -> DataFrame:
 
 
 def _score_metrics(predict: Callable[[DataFrame], DataFrame], rows: DataFrame, split: str) -> DataFrame:
+    """One row (split, rows, accuracy, f1), also when ``rows`` is empty."""
     scored = predict(rows)
     m = metrics.classification_metrics(scored.withColumnRenamed(QUALITY, "label"))
     return m.select(F.lit(split).alias("split"), "rows", "accuracy", "f1")
 
 
-def _pad_missing(m: DataFrame, split: str) -> DataFrame:
-    """Give a split a row even if it had no rows."""
-    spark = m.sparkSession
-    one = spark.range(1).select(F.lit(split).alias("split"))
-    return metrics.with_all_groups(m, one, ("split",))
-
-
 def _train_and_report(
     fit: Callable[[DataFrame], object], train: DataFrame, validation: DataFrame
 ) -> DataFrame:
     train_rows = _persist(_cols(training_rows(train)))
     try:
         model = fit(train_rows)
-        out = _pad_missing(_score_metrics(model.predict, train_rows, "train"), "train").unionByName(
-            _pad_missing(_score_metrics(model.predict, _cols(evaluation_rows(validation)), "validation"), "validation")
+        out = _score_metrics(model.predict, train_rows, "train").unionByName(
+            _score_metrics(model.predict, _cols(evaluation_rows(validation)), "validation")
         )
         return _materialize(out)
     finally:
@@ -240,7 +234,7 @@ def naive_bayes_fit(spark: SparkSession, base_dir: str) -> DataFrame:
 def one_vs_rest_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     """One binary logistic model per quality class; training and validation metrics."""
     return _train_and_report(
-        lambda df: models.fit_one_vs_rest(df),
+        lambda df: models.fit_one_vs_rest(df, parallelism=fit_parallelism(df)),
         read_split(spark, base_dir, "train"),
         read_split(spark, base_dir, "validation"),
     )
@@ -297,8 +291,8 @@ def train_validate(
         save_model(spark, models.fit_logistic(usable), model_path)
         predictor = _LinearPredictor(load_model(spark, model_path))
         out = _materialize(
-            _pad_missing(_score_metrics(predictor.predict, usable, "train"), "train").unionByName(
-                _pad_missing(_score_metrics(predictor.predict, prepared_val, "validation"), "validation")
+            _score_metrics(predictor.predict, usable, "train").unionByName(
+                _score_metrics(predictor.predict, prepared_val, "validation")
             )
         )
     finally:
@@ -329,8 +323,8 @@ def retrain_on_current_samples(spark: SparkSession, base_dir: str, model_path: s
         save_model(spark, model, path)
         predictor = _LinearPredictor(model)
         out = _materialize(
-            _pad_missing(_score_metrics(predictor.predict, train, "train"), "train").unionByName(
-                _pad_missing(_score_metrics(predictor.predict, validation, "validation"), "validation")
+            _score_metrics(predictor.predict, train, "train").unionByName(
+                _score_metrics(predictor.predict, validation, "validation")
             )
         )
     finally:
