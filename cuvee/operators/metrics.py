@@ -77,12 +77,14 @@ def metrics_from_cells(cells: str = "cells") -> list:
 
     The cells of a group are its distinct (label, prediction) pairs, so the
     array is bounded by the square of the number of distinct values, never
-    by the row count.
+    by the row count.  Cells without a label (null or NaN) are not counted.
     """
+    cells = F.filter(cells, lambda c: c["label"].isNotNull() & ~F.isnan(c["label"]))
+
     def total(arr):
         return F.aggregate(arr, F.lit(0).cast("bigint"), lambda acc, c: acc + c["n"])
 
-    rows = total(F.col(cells))
+    rows = total(cells)
     tp = total(F.filter(cells, lambda c: c["label"] == c["prediction"]))
     labels = F.array_distinct(F.transform(cells, lambda c: c["label"]))
 
@@ -116,6 +118,22 @@ def metrics_from_confusion(
     return grouped.select(*by, *metrics_from_cells("cells"))
 
 
+def metrics_for_every_group(
+    scored: DataFrame,
+    by: Sequence[str],
+    label: str = "label",
+    prediction: str = "prediction",
+) -> DataFrame:
+    """Like ``classification_metrics``, but every group present in ``scored`` gets a row.
+
+    Unlabelled rows are counted into cells too and dropped only when the
+    metric is computed, so a group with no labelled row still appears (rows
+    0, null metrics) without a second scan.
+    """
+    conf = scored.groupBy(*by, label, prediction).agg(F.count(F.lit(1)).alias("n"))
+    return metrics_from_confusion(conf, by, label, prediction)
+
+
 def classification_metrics(
     scored: DataFrame,
     by: Sequence[str] = (),
@@ -153,17 +171,6 @@ def per_class_metrics(
     )
 
 
-def with_all_groups(metrics: DataFrame, groups: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Give every group in ``groups`` a row: groups without counted rows get rows 0, null metrics."""
-    joined = groups.join(metrics, on=list(by), how="left")
-    return joined.select(
-        *by,
-        F.coalesce(F.col("rows"), F.lit(0).cast("bigint")).alias("rows"),
-        "accuracy",
-        "f1",
-    )
-
-
 def single_group_metrics(
     scored: DataFrame,
     key: str,

@@ -97,22 +97,21 @@ def missing_value_report(tables: Mapping[str, DataFrame], columns: Sequence[str]
 
 
 def duplicate_rows_report(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per split: rows, distinct rows (null = null, NaN = NaN), distinct ids, ids on 2+ distinct rows."""
+    """Per split: rows, distinct rows (null = null, NaN = NaN), distinct ids, ids on 2+ distinct rows.
+
+    One scan: rows are counted per distinct row, then per sample id, then
+    per split, each step combined map-side.
+    """
     tagged = tag_splits(tables)
-    rows = tagged.groupBy("split").agg(F.count(F.lit(1)).alias("rows"))
-    distinct = tagged.distinct()
-    per_id = distinct.groupBy("split", "sample_id").agg(F.count(F.lit(1)).alias("versions"))
-    ids = per_id.groupBy("split").agg(
-        F.sum("versions").alias("distinct_rows"),
-        F.count(F.lit(1)).alias("ids"),
-        F.sum(F.when(F.col("versions") >= 2, 1).otherwise(0)).alias("reused_ids"),
+    copies = tagged.groupBy(*[F.col(f"`{c}`") for c in tagged.columns]).agg(F.count(F.lit(1)).alias("_copies"))
+    per_id = copies.groupBy("split", "sample_id").agg(
+        F.count(F.lit(1)).alias("versions"), F.sum("_copies").alias("rows")
     )
-    return rows.join(ids, on="split", how="left").select(
-        "split",
-        F.col("rows").cast("bigint"),
-        F.coalesce("distinct_rows", F.lit(0)).cast("bigint").alias("distinct_rows"),
-        F.coalesce("ids", F.lit(0)).cast("bigint").alias("ids"),
-        F.coalesce("reused_ids", F.lit(0)).cast("bigint").alias("reused_ids"),
+    return per_id.groupBy("split").agg(
+        F.sum("rows").cast("bigint").alias("rows"),
+        F.sum("versions").cast("bigint").alias("distinct_rows"),
+        F.count(F.lit(1)).cast("bigint").alias("ids"),
+        F.sum(F.when(F.col("versions") >= 2, 1).otherwise(0)).cast("bigint").alias("reused_ids"),
     )
 
 

@@ -117,9 +117,7 @@ FROM g
 
 def metrics_by_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows, accuracy and weighted F1 of every model in the log (rows 0 when none is labelled)."""
-    log = _log(spark, base_dir)
-    m = metrics.classification_metrics(log, ("model_id",))
-    return metrics.with_all_groups(m, log.select("model_id").distinct(), ("model_id",))
+    return metrics.metrics_for_every_group(_log(spark, base_dir), ("model_id",))
 
 
 METRICS_BY_MODEL_SQL = f"""
