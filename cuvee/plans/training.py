@@ -314,7 +314,8 @@ def train_validate_job(spark: SparkSession, base_dir: str, model_path: str | Non
 
 def retrain_on_current_samples(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
     """Retrain on the current version of each training sample and report validation metrics."""
-    current = latest_per_key(read_split(spark, base_dir, "train"))
+    # Only the columns the fit needs cross the per-sample shuffle.
+    current = latest_per_key(read_split(spark, base_dir, "train").select("sample_id", "received_at", QUALITY, *FEATURE_ORDER))
     train = _persist(_cols(training_rows(current)))
     validation = _cols(evaluation_rows(read_split(spark, base_dir, "validation")))
     path = model_path or new_work_dir(spark, "quality-model")
