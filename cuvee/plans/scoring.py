@@ -30,10 +30,14 @@ def score_table(model: LinearModel, df: DataFrame, keep=("sample_id", "received_
 
 
 def batch_score(model: LinearModel, df: DataFrame) -> DataFrame:
-    """(model_id, rows, accuracy, f1) of ``model`` on rows with finite label and measurements."""
+    """(model_id, rows, accuracy, f1) of ``model`` on rows with finite label and measurements.
+
+    Always one row; with no usable rows the metrics are null.
+    """
     rows = evaluation_rows(df, MEASUREMENTS)
-    scored = model.score(rows, probabilities=False).withColumn("model_id", F.lit(model.model_id).cast("bigint"))
-    return metrics.single_group_metrics(scored.withColumnRenamed(QUALITY, "label"), "model_id", model.model_id)
+    scored = model.score(rows, probabilities=False).withColumnRenamed(QUALITY, "label")
+    m = metrics.classification_metrics(scored)
+    return m.select(F.lit(model.model_id).cast("bigint").alias("model_id"), "rows", "accuracy", "f1")
 
 
 def batch_score_job(spark: SparkSession, base_dir: str, model_id: int = 101) -> DataFrame:
