@@ -82,3 +82,22 @@ def test_equals_mllib_evaluator(spark):
     for name, value in (("f1", ours["f1"]), ("accuracy", ours["accuracy"])):
         ev = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction", metricName=name)
         assert ev.evaluate(df) == pytest.approx(value)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from([3.0, 5.0, 6.0, 5.5, None]), st.sampled_from([3.0, 5.0, 8.0])), min_size=1, max_size=25))
+def test_confusion_and_per_class_match_brute_force(spark, pairs):
+    df = frame(spark, pairs)
+    labelled = [(a, b) for a, b in pairs if a is not None]
+    got = {(r["label"], r["prediction"]): r["n"] for r in metrics.confusion_counts(df).collect()}
+    assert got == dict(Counter(labelled))
+    per = {r["class_value"]: r for r in metrics.per_class_metrics(df).collect()}
+    classes = {a for a, _ in labelled} | {b for _, b in labelled}
+    assert set(per) == classes
+    for c in classes:
+        support = sum(1 for a, _ in labelled if a == c)
+        predicted = sum(1 for _, b in labelled if b == c)
+        tp = sum(1 for a, b in labelled if a == b == c)
+        r = per[c]
+        assert (r["support"], r["predicted"], r["tp"]) == (support, predicted, tp)
+        assert r["f1"] == pytest.approx(2 * tp / (support + predicted))
