@@ -20,7 +20,7 @@ def _log(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "scored_samples")
 
 
-# Common oracle pieces: counted rows, and weighted F1 from per-class counts.
+# Shared pieces of the SQL statements of results: counted rows, and weighted F1 from per-class counts.
 _COUNTED = "SELECT * FROM scored_samples WHERE label IS NOT NULL AND NOT isnan(label)"
 
 
