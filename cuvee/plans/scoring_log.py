@@ -180,28 +180,60 @@ def metrics_rollup_color_country(spark: SparkSession, base_dir: str, model_id: i
 
 
 def scoring_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per saved model and split: distinct samples, how many the model scored, how many it missed."""
-    weights = read_table(spark, base_dir, "model_weights")
-    models = weights.select("model_id").distinct()
-    frames = []
-    for split in ("test", "validation"):
-        frames.append(read_split(spark, base_dir, split).select(F.lit(split).alias("split"), "sample_id").distinct())
-    ids = frames[0].unionByName(frames[1])
-    totals = ids.groupBy("split").agg(F.count(F.lit(1)).alias("samples"))
-    scored_ids = (
+    """Per saved model and split: distinct samples, how many the model scored, how many it missed.
+
+    Each table is read once.  Sample ids of both splits and (model, sample)
+    pairs of the log are unioned and gathered per sample id (at most two
+    splits and one entry per saved model each); then one aggregation per
+    split counts the samples and, for every saved model, those it scored.
+    The saved models are a small catalogue, read once with a size bound.
+    """
+    ids = [r["model_id"] for r in saved_model_ids(read_table(spark, base_dir, "model_weights"))]
+    split_ids = [
+        read_split(spark, base_dir, split).select(
+            "sample_id", F.lit(split).alias("split"), F.lit(None).cast("bigint").alias("model_id")
+        )
+        for split in ("test", "validation")
+    ]
+    scored_pairs = (
         _log(spark, base_dir)
-        .select("model_id", "sample_id")
-        .join(broadcast_if_small(models), on="model_id", how="left_semi")
-        .distinct()
+        .where(F.col("model_id").isin(*ids) if ids else F.lit(False))
+        .select("sample_id", F.lit(None).cast("string").alias("split"), "model_id")
     )
-    scored = scored_ids.join(ids, on="sample_id", how="inner").groupBy("model_id", "split").agg(
-        F.count(F.lit(1)).alias("scored")
+    per_sample = (
+        split_ids[0].unionByName(split_ids[1]).unionByName(scored_pairs)
+        .groupBy("sample_id")
+        .agg(F.collect_set("split").alias("splits"), F.collect_set("model_id").alias("models"))
     )
-    grid = models.select("model_id", F.explode(F.array(F.lit("test"), F.lit("validation"))).alias("split"))
-    out = grid.join(totals, on="split", how="left").join(scored, on=["model_id", "split"], how="left")
+    per_split = (
+        per_sample.select(F.explode("splits").alias("split"), "models")
+        .groupBy("split")
+        .agg(
+            F.count(F.lit(1)).alias("samples"),
+            *[F.sum(F.when(F.array_contains("models", m), 1).otherwise(0)).alias(f"m{i}") for i, m in enumerate(ids)],
+        )
+    )
+    by_model = F.explode(
+        F.array(*[F.struct(F.lit(m).cast("bigint").alias("model_id"), F.col(f"m{i}").alias("scored")) for i, m in enumerate(ids)])
+    ) if ids else F.explode(F.array().cast("array<struct<model_id:bigint,scored:bigint>>"))
+    splits = spark.createDataFrame([("test",), ("validation",)], "split string")
+    rows = splits.join(per_split, on="split", how="left").select("split", "samples", by_model.alias("c"))
     samples_ = F.coalesce(F.col("samples"), F.lit(0)).cast("bigint")
-    scored_ = F.coalesce(F.col("scored"), F.lit(0)).cast("bigint")
-    return out.select("model_id", "split", samples_.alias("samples"), scored_.alias("scored"), (samples_ - scored_).alias("unscored"))
+    scored_ = F.coalesce(F.col("c.scored"), F.lit(0)).cast("bigint")
+    return rows.select(
+        F.col("c.model_id").alias("model_id"), "split", samples_.alias("samples"), scored_.alias("scored"),
+        (samples_ - scored_).alias("unscored"),
+    )
+
+
+def saved_model_ids(weights: DataFrame) -> list:
+    """Distinct saved model ids, ascending, read with a bound (the catalogue is small)."""
+    from cuvee.operators.linear_model import MAX_MODEL_ROWS
+
+    rows = weights.select("model_id").distinct().orderBy("model_id").limit(MAX_MODEL_ROWS + 1).collect()
+    if len(rows) > MAX_MODEL_ROWS:
+        raise ValueError("model catalogue larger than expected")
+    return rows
 
 
 SCORING_COVERAGE_SQL = """
