@@ -13,16 +13,9 @@ from pyspark.sql import functions as F
 from cuvee.functions.columns import is_whole_in_range, norm_text
 from cuvee.schema import QUALITY
 
-# Largest dimension table broadcast to every task; above it Spark's shuffle join is used.
+# Largest dimension table broadcast to every task; above it the join is salted.
 BROADCAST_MAX_ROWS = 1_000_000
 
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 # Replicas of each dimension row in a salted join; a hot key is spread over this many tasks.
 SALT_BUCKETS = 32
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cuvee.functions.columns import is_present, norm_text, utc_month
 from cuvee.operators import metrics
-from cuvee.operators.samples import broadcast_if_small, join_dimension, latest_per_key
+from cuvee.operators.samples import join_dimension, latest_per_key
 from cuvee.sources.tables import read_split, read_table
 
 
