@@ -47,11 +47,11 @@ def _score_metrics(predict: Callable[[DataFrame], DataFrame], rows: DataFrame, s
 
 
 def _train_and_report(
-    fit: Callable[[DataFrame], object], train: DataFrame, validation: DataFrame
+    fit: Callable[[DataFrame, int], object], train: DataFrame, validation: DataFrame
 ) -> DataFrame:
     train_rows = _persist(_cols(training_rows(train)))
     try:
-        model = fit(train_rows)
+        model = fit(train_rows, models.fit_partitions(train_rows.count()))
         out = _score_metrics(model.predict, train_rows, "train").unionByName(
             _score_metrics(model.predict, _cols(evaluation_rows(validation)), "validation")
         )
@@ -76,8 +76,11 @@ class _LinearPredictor:
 
 def logreg_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Coefficients of unregularised multinomial logistic regression on the training samples."""
-    rows = training_rows(read_split(spark, base_dir, "train"))
-    model = models.fit_logistic(rows)
+    rows = _persist(training_rows(read_split(spark, base_dir, "train")))
+    try:
+        model = models.fit_logistic(rows, partitions=models.fit_partitions(rows.count()))
+    finally:
+        rows.unpersist()
     return model.weights_frame(spark).select("class_label", "term", "weight")
 
 
@@ -85,7 +88,7 @@ def training_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accuracy and weighted F1 of a freshly fitted classifier on its own training rows."""
     train = _persist(_cols(training_rows(read_split(spark, base_dir, "train"))))
     try:
-        model = models.fit_logistic(train)
+        model = models.fit_logistic(train, partitions=models.fit_partitions(train.count()))
         out = _materialize(_score_metrics(_LinearPredictor(model).predict, train, "train"))
     finally:
         train.unpersist()
@@ -105,20 +108,31 @@ def _param_sets(spark: SparkSession, base_dir: str, *families: str) -> list:
     return grid.limit(10_000).collect()
 
 
-def _fitter(row) -> Callable[[DataFrame], object]:
+def _fitter(row) -> Callable[[DataFrame, int], object]:
+    """A function (training rows, partitions) -> fitted model for one grid setting."""
     fam = row["family"]
     if fam == "logistic":
-        return lambda df: _LinearPredictor(
-            models.fit_logistic(df, max_iter=row["max_iter"] or 100, reg_param=row["reg_param"] or 0.0, elastic_net=row["elastic_net"] or 0.0)
+        return lambda df, parts: _LinearPredictor(
+            models.fit_logistic(
+                df,
+                max_iter=row["max_iter"] or 100,
+                reg_param=row["reg_param"] or 0.0,
+                elastic_net=row["elastic_net"] or 0.0,
+                partitions=parts,
+            )
         )
     if fam == "decision_tree":
-        return lambda df: models.fit_decision_tree(df, max_depth=row["max_depth"] or 5, seed=row["seed"])
+        return lambda df, parts: models.fit_decision_tree(
+            df, max_depth=row["max_depth"] or 5, seed=row["seed"], partitions=parts
+        )
     if fam == "random_forest":
-        return lambda df: models.fit_random_forest(
-            df, num_trees=row["num_trees"] or 20, max_depth=row["max_depth"] or 5, seed=row["seed"]
+        return lambda df, parts: models.fit_random_forest(
+            df, num_trees=row["num_trees"] or 20, max_depth=row["max_depth"] or 5, seed=row["seed"], partitions=parts
         )
     if fam == "naive_bayes":
-        return lambda df: models.fit_naive_bayes(df, smoothing=row["reg_param"] if row["reg_param"] is not None else 1.0)
+        return lambda df, parts: models.fit_naive_bayes(
+            df, smoothing=row["reg_param"] if row["reg_param"] is not None else 1.0
+        )
     raise ValueError(f"not a classifier family: {fam}")
 
 
@@ -129,14 +143,13 @@ def _non_negative(df: DataFrame) -> DataFrame:
     return df.where(pred)
 
 
-def fit_parallelism(train: DataFrame, wanted: int = FIT_PARALLELISM) -> int:
-    """How many fits to run side by side on ``train`` (persisted; counting also fills the cache).
+def fit_parallelism(rows: int, wanted: int = FIT_PARALLELISM) -> int:
+    """How many fits to run side by side on a training set of ``rows`` rows.
 
     Small training sets gain from concurrency because a fit's many short
     jobs leave the cluster idle; large ones run one fit at a time so the
     cached copies fit in memory.
     """
-    rows = train.count()
     return max(1, min(wanted, CONCURRENT_FIT_ROWS // max(rows, 1)))
 
 
@@ -149,12 +162,14 @@ def _evaluate_sets(
         t, v = train, validation
         if row["family"] == "naive_bayes":
             t, v = _non_negative(t), _non_negative(v)
-        model = _fitter(row)(t)
+        model = _fitter(row)(t, parts)
         m = _score_metrics(model.predict, v, "validation").collect()
         acc, f1 = (m[0]["accuracy"], m[0]["f1"]) if m else (None, None)
         return int(row["set_id"]), acc, f1
 
-    with ThreadPoolExecutor(max_workers=fit_parallelism(train)) as pool:
+    rows = train.count()
+    parts = models.fit_partitions(rows)
+    with ThreadPoolExecutor(max_workers=fit_parallelism(rows)) as pool:
         return list(pool.map(run, sets))
 
 
@@ -234,7 +249,7 @@ def naive_bayes_fit(spark: SparkSession, base_dir: str) -> DataFrame:
 def one_vs_rest_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     """One binary logistic model per quality class; training and validation metrics."""
     return _train_and_report(
-        lambda df: models.fit_one_vs_rest(df, parallelism=fit_parallelism(df)),
+        lambda df, parts: models.fit_one_vs_rest(df, parallelism=fit_parallelism(df.count()), partitions=parts),
         read_split(spark, base_dir, "train"),
         read_split(spark, base_dir, "validation"),
     )
@@ -255,11 +270,13 @@ def cross_validate(spark: SparkSession, base_dir: str, folds: int = 5) -> DataFr
             row, k = job
             fit_rows = train.where(F.col("fold") != k)
             test_rows = train.where(F.col("fold") == k)
-            model = _fitter(row)(fit_rows)
+            model = _fitter(row)(fit_rows, parts)
             m = _score_metrics(model.predict, test_rows, "fold").collect()
             return int(row["set_id"]), k, (m[0]["f1"] if m else None)
 
-        with ThreadPoolExecutor(max_workers=fit_parallelism(train)) as pool:
+        rows = train.count()
+        parts = models.fit_partitions(rows)
+        with ThreadPoolExecutor(max_workers=fit_parallelism(rows)) as pool:
             results = list(pool.map(run, jobs))
     finally:
         train.unpersist()
@@ -287,8 +304,10 @@ def train_validate(
     flagged = _persist(prepared_train.withColumn("_ok", usable_pred))
     try:
         usable = flagged.where("_ok").drop("_ok")
-        rejected = flagged.where(~F.col("_ok")).count()
-        save_model(spark, models.fit_logistic(usable), model_path)
+        counts = {r["_ok"]: r["n"] for r in flagged.groupBy("_ok").agg(F.count(F.lit(1)).alias("n")).collect()}
+        rejected = counts.get(False, 0)
+        fitted = models.fit_logistic(usable, partitions=models.fit_partitions(counts.get(True, 0)))
+        save_model(spark, fitted, model_path)
         predictor = _LinearPredictor(load_model(spark, model_path))
         out = _materialize(
             _score_metrics(predictor.predict, usable, "train").unionByName(
@@ -320,7 +339,7 @@ def retrain_on_current_samples(spark: SparkSession, base_dir: str, model_path: s
     validation = _cols(evaluation_rows(read_split(spark, base_dir, "validation")))
     path = model_path or new_work_dir(spark, "quality-model")
     try:
-        model = models.fit_logistic(train)
+        model = models.fit_logistic(train, partitions=models.fit_partitions(train.count()))
         save_model(spark, model, path)
         predictor = _LinearPredictor(model)
         out = _materialize(
