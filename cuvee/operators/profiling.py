@@ -119,8 +119,9 @@ def population_stability(
     per_col = counts.groupBy("column_name").agg(
         F.sum(F.when(F.col("side") == "e", F.col("n")).otherwise(0)).alias("train_n"),
         F.sum(F.when(F.col("side") == "a", F.col("n")).otherwise(0)).alias("test_n"),
-        F.map_from_entries(F.collect_list(F.when(F.col("side") == "e", F.struct("bin", "n")))).alias("e"),
-        F.map_from_entries(F.collect_list(F.when(F.col("side") == "a", F.struct("bin", "n")))).alias("a"),
+        # A flat column has no bins (bin is null); it is flagged below and gets no PSI.
+        F.map_from_entries(F.collect_list(F.when((F.col("side") == "e") & F.col("bin").isNotNull(), F.struct("bin", "n")))).alias("e"),
+        F.map_from_entries(F.collect_list(F.when((F.col("side") == "a") & F.col("bin").isNotNull(), F.struct("bin", "n")))).alias("a"),
         F.max(F.col("bin").isNull()).alias("flat"),
     )
     def share(m, total, i):

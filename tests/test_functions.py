@@ -19,3 +19,22 @@ def test_utc_helpers_ignore_the_session_time_zone(spark):
         assert row["h"].astimezone(UTC) == datetime.datetime(2025, 1, 31, 23, 0, tzinfo=UTC)
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_population_stability_edges(spark):
+    import math
+
+    from cuvee.operators.profiling import population_stability
+
+    # Made-up columns: a is spread out, b is constant in training, c has no finite test value.
+    train = spark.createDataFrame([(float(i), 1.0, float(i)) for i in range(20)], "a double, b double, c double")
+    test = spark.createDataFrame([(float(i % 5), 2.0, float("nan")) for i in range(10)], "a double, b double, c double")
+    got = {r["column_name"]: r for r in population_stability(train, test, ["a", "b", "c"]).collect()}
+    assert got["b"]["psi"] is None and got["c"]["psi"] is None
+    assert got["c"]["test_n"] == 0 and got["a"]["train_n"] == 20
+    # Training 0..19 puts two values in each bin of width 1.9; test values
+    # 0..4 (twice) land four, four and two in the first three bins.
+    p = [2 / 20] * 10
+    q = [4 / 10, 4 / 10, 2 / 10] + [0.0001] * 7
+    expected = sum((qi - pi) * math.log(qi / pi) for pi, qi in zip(p, q))
+    assert abs(got["a"]["psi"] - expected) < 1e-9
