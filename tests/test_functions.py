@@ -38,3 +38,13 @@ def test_population_stability_edges(spark):
     q = [4 / 10, 4 / 10, 2 / 10] + [0.0001] * 7
     expected = sum((qi - pi) * math.log(qi / pi) for pi, qi in zip(p, q))
     assert abs(got["a"]["psi"] - expected) < 1e-9
+
+
+def test_outliers_on_a_constant_column(spark):
+    from cuvee.operators.profiling import outlier_values
+
+    # Made-up rows: a constant column with one infinite value, and a column with one far value.
+    rows = [(i, 1.0, float(i % 2)) for i in range(50)] + [(50, float("inf"), 100.0)]
+    df = spark.createDataFrame(rows, "sample_id bigint, a double, b double")
+    got = sorted((r["sample_id"], r["column_name"], r["z"] is None) for r in outlier_values(df, ["a", "b"], keep=("sample_id",)).collect())
+    assert got == [(50, "a", True), (50, "b", False)]
