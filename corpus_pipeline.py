@@ -13,8 +13,11 @@ from cuvee.sources.tables import read_table
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 STAGES: list[tuple[str, Stage]] = [
+    ("drop poor text", stages.drop_poor_text),
     ("drop near copies", stages.drop_near_copies),
-    ("drop documents with benchmark passages", stages.drop_contaminated),
+    ("drop contaminated", stages.drop_contaminated),
+    ("replace personal data", stages.replace_personal_data),
+    ("encode", stages.encode),
 ]
 
 

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cuvee.sources.tables import shared_dir
+from cuvee.llm.storage import stored
 
 
 def _smallest_neighbour(links: DataFrame) -> DataFrame:
@@ -23,8 +24,7 @@ def components(links: DataFrame) -> DataFrame:
     is a star. The rounds grow with the logarithm of a component's size. No group is
     ever gathered: a step is a minimum by key and a join, and each round's links are
     checkpointed."""
-    shared_dir(links.sparkSession)
-    now = links.toDF("a", "b").where("a != b").distinct()
+    now = stored(links.toDF("a", "b").where("a != b").distinct(), "links")
     mark = None
     while True:
         both = now.union(now.select("b", "a"))
@@ -37,3 +37,17 @@ def components(links: DataFrame) -> DataFrame:
         if found == mark:
             return now.toDF("node", "component")
         mark = found
+
+
+def groups_in(close: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Rows and columns with a true cell, and for each a column that stands for its group,
+    the rows and columns that true cells connect."""
+    rows, columns = np.flatnonzero(close.any(1)), np.flatnonzero(close.any(0))
+    close = close[np.ix_(rows, columns)]
+    of_column, none = np.arange(len(columns)), len(columns)
+    while True:
+        of_row = np.where(close, of_column, none).min(1)
+        lower = np.where(close, of_row[:, None], none).min(0)
+        if (lower == of_column).all():
+            return rows, columns[of_row], columns, columns[of_column]
+        of_column = lower

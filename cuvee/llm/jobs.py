@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuvee.llm import decontamination, sharding, simhash, warc
+from cuvee.llm import decontamination, embeddings, exact_substrings, language_model, passages, pieces, sharding, simhash, surrogates, warc
 from cuvee.sources.tables import new_work_dir, read_table
 
 SHARDS = 24
@@ -51,3 +51,40 @@ def find_benchmark_passages(spark: SparkSession, base_dir: str) -> DataFrame:
 def group_near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fingerprint every document and name the group of near copies that it belongs to."""
     return simhash.near_duplicates(read_table(spark, base_dir, "documents"))
+
+
+def judge_text_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score every document with a language model of trusted text, and accept those that read like it."""
+    documents = read_table(spark, base_dir, "documents").select("doc_id", "lang", "text")
+    quality = language_model.QualityFilter(documents, read_table(spark, base_dir, "labels"))
+    return quality.judge(documents, keep_text=False)
+
+
+def encode_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Encode every document into pieces, decode it again and tell whether the text came back."""
+    model = pieces.Pieces(pieces.model_path())
+    encoded = pieces.encode(read_table(spark, base_dir, "documents").select("doc_id", "text"), model)
+    return pieces.decode(encoded, model).select(
+        "doc_id", F.size("piece_ids").alias("n_pieces"), F.col("text").eqNullSafe(F.col("decoded")).alias("restored"), "piece_ids"
+    )
+
+
+def replace_personal_data(spark: SparkSession, base_dir: str, key: str = "corpus") -> DataFrame:
+    """Replace the personal data and secrets of every document; ``key`` should come from a secret store."""
+    return surrogates.replace_personal_data(read_table(spark, base_dir, "documents").select("doc_id", "text"), key)
+
+
+def group_similar_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Link all embeddings at a cosine of 0.9 or more, and keep the first vector of each group."""
+    return embeddings.similar_vectors(read_table(spark, base_dir, "embeddings"))
+
+
+def remove_repeated_strings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cut every string of 100 bytes that also starts earlier in the corpus out of the documents."""
+    done = exact_substrings.remove_repeats(read_table(spark, base_dir, "documents"))
+    return done.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def find_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """List the passages of 50 words or more that nearly recur in the corpus."""
+    return passages.near_duplicate_passages(read_table(spark, base_dir, "documents"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cuvee.llm import tokens
-from cuvee.llm.components import components
+from cuvee.llm.components import components, groups_in
 from cuvee.llm.storage import stored
 
 SHINGLE_WORDS = 3
@@ -94,20 +94,6 @@ class VantageTree:
                 todo += [(near, own[away - reach <= radius], False), (far, own[away + reach > radius], False)]
 
 
-def _forest(close: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Rows and columns with a true cell, and for each a column that stands for its group,
-    the rows and columns that true cells connect."""
-    rows, columns = np.flatnonzero(close.any(1)), np.flatnonzero(close.any(0))
-    close = close[np.ix_(rows, columns)]
-    of_column, none = np.arange(len(columns)), len(columns)
-    while True:
-        of_row = np.where(close, of_column, none).min(1)
-        lower = np.where(close, of_row[:, None], none).min(0)
-        if (lower == of_column).all():
-            return rows, columns[of_row], columns, columns[of_column]
-        of_column = lower
-
-
 def linked(own: np.ndarray, others: np.ndarray, reach: int, rng: np.random.Generator, block: int = 512) -> Iterator[np.ndarray]:
     """Links (an array of two columns) that connect all of ``others`` and ``own`` that lie within ``reach``."""
     if not len(own) or not len(others):
@@ -126,7 +112,7 @@ def linked(own: np.ndarray, others: np.ndarray, reach: int, rng: np.random.Gener
         close = distance(part[:, None], own[None, :]) <= reach
         close &= part[:, None] != own[None, :]
         if close.any():
-            rows, of_row, columns, of_column = _forest(close)
+            rows, of_row, columns, of_column = groups_in(close)
             yield np.stack([part[rows], own[of_row]], axis=1)
             yield np.stack([own[columns], own[of_column]], axis=1)
 

@@ -7,10 +7,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuvee.llm import decontamination, simhash
+from cuvee.llm import decontamination, language_model, pieces, simhash, surrogates
 from cuvee.sources.tables import read_table
 
 
+def drop_poor_text(spark: SparkSession, documents: DataFrame, base_dir: str) -> DataFrame:
+    """Keep documents that read like the trusted ones of their language."""
+    quality = language_model.QualityFilter(documents, read_table(spark, base_dir, "labels"))
+    return quality.judge(documents).where("accepted").select(*documents.columns)
+
+
 def drop_near_copies(spark: SparkSession, documents: DataFrame, base_dir: str) -> DataFrame:
     """Keep one document of each group of near copies.
 
@@ -26,3 +32,13 @@ def drop_contaminated(spark: SparkSession, documents: DataFrame, base_dir: str)
     """Drop every document that holds ten words in a row of a benchmark item."""
     found = decontamination.benchmark_words(documents, read_table(spark, base_dir, "benchmark"), keep_text=True)
     return found.where("n_hit = 0").select(*documents.columns)
+
+
+def replace_personal_data(spark: SparkSession, documents: DataFrame, base_dir: str, key: str = "corpus") -> DataFrame:
+    """Replace personal data and secrets; ``key`` should come from a secret store."""
+    return surrogates.replace_personal_data(documents, key)
+
+
+def encode(spark: SparkSession, documents: DataFrame, base_dir: str) -> DataFrame:
+    """The documents as piece numbers, without their texts."""
+    return pieces.encode(documents, pieces.Pieces(pieces.model_path())).drop("text")
