@@ -58,7 +58,7 @@ def shard_of(key: Column, tree: Sequence[Shard]) -> Column:
     regions: dict[str, dict[str, dict[str, float]]] = {}
     for s in live:
         regions.setdefault(s.region, {}).setdefault(s.rack, {})[str(s.number)] = s.weight
-    total = lambda racks: sum(sum(shards.values()) for shards in racks.values())
+    total = lambda racks: sum(sum(shards.values()) for shards in racks.values())
     region = _drawn(key, "region", {r: total(racks) for r, racks in regions.items()})
 
     def choose(options: dict[str, Column], name: Column) -> Column:

@@ -32,6 +32,11 @@ CYRILLIC = "ба де фи го лу ма не ри со ту ва ке ли м
 MAX_DRAWS = 40
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _digest(identity: Column, key: str, draw: Column) -> Column:
     return F.sha2(F.concat_ws("\0", F.lit(key), identity, draw.cast("string")), 512)
 
@@ -83,7 +88,7 @@ def _names(entity: Column) -> tuple[Column, Column]:
     words = F.split(entity, " ")
     gender = F.when(words[0].rlike(rf"^({FEMALE})\.?$"), "f").otherwise("m")
     last = F.size(words) - 1
-    kind = lambda i: F.when(i == last, "family").otherwise(F.concat(F.lit("given-"), gender))
+    kind = lambda i: F.when(i == last, "family").otherwise(F.concat(F.lit("given-"), gender))
     named = F.transform(words, lambda w, i: F.concat(kind(i), F.lit(":"), F.lower(w)))
     return words[0], F.slice(named, F.lit(2), F.greatest(last, F.lit(0)))
 
@@ -114,7 +119,7 @@ def _made_value(value: Column, kind: Column, digest: Column) -> Column:
     ending = F.regexp_extract(F.lower(domain), r"\.(com|net|org)$", 1)
     host = F.array_join(F.transform(F.sequence(F.lit(40), F.lit(47)), lambda k: _letter(_number(digest, k), "abcdefghijklmnopqrstuvwxyz", F.lit("a"))), "")
     email = F.concat(_scrambled(user, digest), F.lit("@"), host, F.lit(".example."), F.when(ending == "", "com").otherwise(ending))
-    octet = lambda o, i: (
+    octet = lambda o, i: (
         F.when(F.length(o) == 1, F.pmod(_number(digest, i), F.lit(10)))
         .when(F.length(o) == 2, 10 + F.pmod(_number(digest, i), F.lit(90)))
         .otherwise(100 + F.pmod(_number(digest, i), F.lit(156)))
@@ -122,12 +127,9 @@ def _made_value(value: Column, kind: Column, digest: Column) -> Column:
     address = F.array_join(F.transform(F.split(value, r"\."), lambda o, i: octet(o, i).cast("string")), ".")
     country = F.regexp_extract(value, r"^\+\d{1,3}(?=[ .(-])", 0)
     number = F.concat(country, _scrambled(value.substr(F.length(country) + 1, F.length(value)), digest))
-    card = _scrambled(value, digest)
-    fitting = F.filter(
-        F.transform(F.sequence(F.lit(0), F.lit(9)), lambda d: F.concat(card.substr(F.lit(1), F.length(card) - 1), d.cast("string"))),
-        lambda c: F.call_function("luhn_check", F.regexp_replace(c, "[^0-9]", "")),
-    )
-    card = F.when(F.call_function("luhn_check", F.regexp_replace(value, "[^0-9]", "")), fitting[0]).otherwise(card)
+    passes = lambda c: F.call_function("luhn_check", F.regexp_replace(c, "[^0-9]", ""))
+    ends = lambda c: F.transform(F.sequence(F.lit(0), F.lit(9)), lambda d: F.concat(c.substr(F.lit(1), F.length(c) - 1), d.cast("string")))
+    card = _let(_scrambled(value, digest), lambda c: F.when(passes(value), F.filter(ends(c), passes)[0]).otherwise(c))
     return (
         F.when(kind == "email", email)
         .when(kind == "address", address)
@@ -139,11 +141,11 @@ def _made_value(value: Column, kind: Column, digest: Column) -> Column:
 
 def surrogate(entity: Column, key: str, draws: Column | None = None) -> Column:
     """The replacement of an entity. ``draws`` maps identities to the number of a later draw."""
-    draw = lambda identity: F.lit(0) if draws is None else F.coalesce(F.element_at(draws, identity), F.lit(0))
+    draw = lambda identity: F.lit(0) if draws is None else F.coalesce(F.element_at(draws, identity), F.lit(0))
     title, names = _names(entity)
-    made = F.transform(names, lambda n: _made_name(n, _digest(n, key, draw(n)), draw(n)))
-    own = identities(entity)[0]
-    value = _made_value(entity, _kind(entity), _digest(own, key, draw(own)))
+    made = F.transform(names, lambda n: _let(_digest(n, key, draw(n)), lambda digest: _made_name(n, digest, draw(n))))
+    digest = _let(identities(entity)[0], lambda own: _digest(own, key, draw(own)))
+    value = _let(digest, lambda d: _let(_kind(entity), lambda kind: _made_value(entity, kind, d)))
     return F.when(_kind(entity) == "person", F.concat_ws(" ", title, F.array_join(made, " "))).otherwise(value)
 
 
@@ -152,10 +154,12 @@ def _redraws(found: DataFrame, key: str) -> DataFrame | None:
     now = found.groupBy("identity").agg(F.min("sample").alias("sample")).withColumn("draw", F.lit(0))
     for _ in range(MAX_DRAWS):
         one = F.create_map("identity", "draw")
-        name = _made_name(F.col("identity"), _digest(F.col("identity"), key, F.col("draw")), F.col("draw"))
+        name = _let(_digest(F.col("identity"), key, F.col("draw")), lambda d: _made_name(F.col("identity"), d, F.col("draw")))
         kind = F.split_part("identity", F.lit(":"), F.lit(1))
         person = kind.rlike("^(given|family)")
-        value = F.when(person, F.concat(kind, F.lit(":"), F.lower(name))).otherwise(identities(surrogate(F.col("sample"), key, one))[0])
+        value = F.when(person, F.concat(kind, F.lit(":"), F.lower(name))).otherwise(
+            _let(surrogate(F.col("sample"), key, one), lambda made: identities(made)[0])
+        )
         now = stored(now.select("identity", "sample", "draw", value.alias("made")), "surrogates")
         owner = now.groupBy("made").agg(F.min("identity").alias("owner"), F.count("*").alias("n")).where("n > 1").select(F.col("made").alias("_made"), "owner")
         real = now.select(F.col("identity").alias("_real")).distinct()
@@ -193,6 +197,6 @@ def replace_personal_data(documents: DataFrame, key: str, text: str = "text") ->
         draws = F.coalesce("_draws", F.create_map().cast("map<string,int>"))
     between = F.split(body, ENTITIES, -1)
     made = F.transform(entities, lambda e: surrogate(e, key, draws))
-    joined = F.array_join(F.transform(between, lambda part, i: F.concat(part, F.coalesce(F.get(made, i), F.lit("")))), "")
+    joined = F.array_join(F.zip_with(between, made, lambda part, new: F.concat(part, F.coalesce(new, F.lit("")))), "")
     new = F.when(has, joined).otherwise(body)
     return rows.select(*(new.alias(text) if c == f"`{text}`" else F.col(c) for c in names))

@@ -65,8 +65,8 @@ def write_archives(records: DataFrame, path: str, records_per_file: int = 5000)
     """Write planned records as gzipped WARC/1.1 files into the new folder ``path``.
 
     A revisit has the HTTP header alone, whose Content-Length is that of the full payload."""
-    line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
-    name = lambda page: F.concat(F.lit(f"<{_ID}"), F.coalesce(page.cast("string"), F.lit("")), F.lit(">"))
+    line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
+    name = lambda page: F.concat(F.lit(f"<{_ID}"), F.coalesce(page.cast("string"), F.lit("")), F.lit(">"))
     revisit = F.col("refers_to").isNotNull()
     http = F.concat(
         F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"),
