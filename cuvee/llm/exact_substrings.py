@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cuvee.llm import tokens
@@ -21,6 +21,7 @@ from cuvee.llm.storage import stored
 
 LENGTH = 100
 TRIGGER = 32
+PART_STARTS = 23
 
 
 class Phrases:
@@ -30,7 +31,7 @@ class Phrases:
 
     def __init__(self, column: pa.Array, length: int, trigger: int) -> None:
         data, self.at = tokens.text_bytes(column)
-        self.length = length
+        self.data, self.length = data, length
         self.hashes = tokens.SpanHashes(data)
         ends = np.minimum(np.arange(len(data)) + trigger, len(data))
         rolling = self.hashes.of(np.arange(len(data)), ends)
@@ -41,7 +42,8 @@ class Phrases:
         begin = np.flatnonzero(new)
         self.first = starts[begin]
         self.last = starts[np.append(begin[1:], len(starts)) - 1] if len(begin) else self.first
-        self.anchor = rolling[where[begin]]
+        self.place = where[begin]
+        self.anchor = rolling[self.place]
         self.row = np.searchsorted(self.at, self.first, side="right") - 1
 
     def contents(self) -> np.ndarray:
@@ -89,20 +91,38 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH, trigger: int = TR
     several = dictionary.join(mixed, F.col("anchor") == F.col("_anchor")).select("phrase")
     phrase_table = spark.sparkContext.broadcast(BitTable(several))
 
-    def suffixes(found: Phrases, ids: np.ndarray) -> list[np.ndarray]:
-        contents = found.contents()
-        some = np.flatnonzero(phrase_table.value.has(contents) & anchor_table.value.has(found.anchor))
-        order = some[np.lexsort((found.first[some], ids[found.row[some]]))]
-        some = order[np.unique(contents[order], return_index=True)[1]]  # the first of equal phrases
-        sizes = found.last[some] - found.first[some] + 1
-        start = np.repeat(found.first[some] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-        row = np.repeat(found.row[some], sizes)
-        strings = found.hashes.of(start, start + length)
-        return [np.repeat(found.anchor[some], sizes), strings, ids[row], start - found.at[row]]
-
-    each = stored(_scan(documents, length, trigger, "anchor long, string long, id long, first long", suffixes), "suffixes")
-    least = each.groupBy(F.col("anchor").alias("_anchor"), F.col("string").alias("_string")).agg(F.min(place).alias("place"))
-    again = each.join(least, (F.col("anchor") == F.col("_anchor")) & (F.col("string") == F.col("_string"))).where(place != F.col("place"))
+    def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in tokens.slices(batches, "text"):
+            found, ids = Phrases(batch.column("text"), length, trigger), batch.column("id").to_numpy()
+            contents = found.contents()
+            some = np.flatnonzero(phrase_table.value.has(contents) & anchor_table.value.has(found.anchor))
+            order = some[np.lexsort((found.first[some], ids[found.row[some]]))]
+            rows = []
+            for k in order[np.unique(contents[order], return_index=True)[1]]:  # the first of equal phrases
+                row, first, last, trigger_at = found.row[k], found.first[k], found.last[k] + 1, found.place[k]
+                while first < last:
+                    part = (trigger_at - first) // PART_STARTS
+                    end = min(last, trigger_at - part * PART_STARTS + 1)
+                    content = found.data[first : end - 1 + length].tobytes()
+                    rows.append((int(found.anchor[k].view(np.int64)), part, ids[row], first - found.at[row], content))
+                    first = end
+            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
+            columns = zip(*rows, strict=True) if rows else [[]] * 5
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(list(c), t) for c, t in zip(columns, kinds, strict=True)], ["anchor", "part", "id", "first", "content"]
+            )
+
+    # Equal strings have their trigger at one distance, so a part holds all that can be equal.
+    # The dictionary's bytes are shuffled, and only behind the shuffle become a row for each suffix.
+    each = documents.mapInArrow(suffixes, "anchor long, part long, id long, first long, content binary").repartition("anchor", "part")
+    count = F.length("content") - length
+    each = each.select("*", F.explode(F.sequence(F.lit(0), count)).alias("k"))
+    string = F.expr(f"substring(content, k + 1, {length})")
+    each = each.select(
+        "anchor", "part", "id", (F.col("first") + F.col("k")).alias("first"), F.xxhash64(string).alias("one"), F.xxhash64(F.lit(1), string).alias("two")
+    )
+    same = Window.partitionBy("anchor", "part", "one", "two")
+    again = each.withColumn("least", F.min(place).over(same)).where(place != F.col("least"))
     return later.select("id", "first", (F.col("first") + F.col("more")).alias("last")).union(again.select("id", "first", "first"))
 
 
