@@ -72,50 +72,38 @@ def class_counts(
     )
 
 
-def metrics_from_cells(cells: str = "cells") -> list:
-    """rows, accuracy and weighted F1 from an array of (label, prediction, n) cells.
-
-    The cells of a group are its distinct (label, prediction) pairs, so the
-    array is bounded by the square of the number of distinct values, never
-    by the row count.  Cells without a label (null or NaN) are not counted.
-    """
-    cells = F.filter(cells, lambda c: c["label"].isNotNull() & ~F.isnan(c["label"]))
-
-    def total(arr):
-        return F.aggregate(arr, F.lit(0).cast("bigint"), lambda acc, c: acc + c["n"])
-
-    rows = total(cells)
-    tp = total(F.filter(cells, lambda c: c["label"] == c["prediction"]))
-    labels = F.array_distinct(F.transform(cells, lambda c: c["label"]))
-
-    def class_term(acc, value):
-        n_c = total(F.filter(cells, lambda c: c["label"] == value))
-        m_c = total(F.filter(cells, lambda c: c["prediction"] == value))
-        tp_c = total(F.filter(cells, lambda c: (c["label"] == value) & (c["prediction"] == value)))
-        return acc + 2.0 * n_c * tp_c / (n_c + m_c)
-
-    f1_sum = F.aggregate(labels, F.lit(0.0), class_term)
-    return [
-        rows.alias("rows"),
-        F.when(rows > 0, tp / rows).alias("accuracy"),
-        F.when(rows > 0, f1_sum / rows).alias("f1"),
-    ]
-
-
 def metrics_from_confusion(
     confusion: DataFrame,
     by: Sequence[str] = (),
     label: str = "label",
     prediction: str = "prediction",
 ) -> DataFrame:
-    """Rows, accuracy and weighted F1 per group from confusion counts (one small shuffle)."""
-    cell = F.struct(
-        F.col(label).cast("double").alias("label"),
-        F.col(prediction).cast("double").alias("prediction"),
-        F.col("n").cast("bigint").alias("n"),
+    """Rows, accuracy and weighted F1 per group from confusion counts.
+
+    Counts are summed for each class and then for each group, so no task holds the
+    classes of a group, however many values a real-valued model predicts. Cells
+    without a label (null or NaN) count for nothing but keep their group."""
+    truth, guess = F.col(label).cast("double"), F.col(prediction).cast("double")
+    n = F.when(truth.isNotNull() & ~F.isnan(truth), F.col("n").cast("bigint")).otherwise(F.lit(0).cast("bigint"))
+    none = F.lit(0).cast("bigint")
+    hit = F.when(truth == guess, n).otherwise(none)
+    sides = F.array(
+        F.struct(truth.alias("value"), n.alias("support"), none.alias("predicted"), hit.alias("tp")),
+        F.struct(guess.alias("value"), none.alias("support"), n.alias("predicted"), none.alias("tp")),
+    )
+    classes = confusion.select(*by, F.explode(sides).alias("side")).groupBy(*by, F.col("side.value").alias("value"))
+    counted = classes.agg(*(F.sum(f"side.{c}").alias(c) for c in ("support", "predicted", "tp")))
+    term = F.when(F.col("support") > 0, 2.0 * F.col("support") * F.col("tp") / (F.col("support") + F.col("predicted")))
+    sums = counted.groupBy(*by).agg(
+        F.coalesce(F.sum("support"), none).alias("rows"), F.sum("tp").alias("tp"), F.sum(term).alias("f1_sum")
+    )
+    some = F.col("rows") > 0
+    return sums.select(
+        *by,
+        "rows",
+        F.when(some, F.col("tp") / F.col("rows")).alias("accuracy"),
+        F.when(some, F.col("f1_sum") / F.col("rows")).alias("f1"),
     )
-    grouped = confusion.groupBy(*by).agg(F.array_sort(F.collect_list(cell)).alias("cells"))
-    return grouped.select(*by, *metrics_from_cells("cells"))
 
 
 def metrics_for_every_group(

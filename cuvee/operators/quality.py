@@ -53,7 +53,7 @@ def sample_rule_violation(df: DataFrame) -> DataFrame:
         F.when(missing, F.lit("missing_measurement"))
         .when(infinite, F.lit("infinite_measurement"))
         .when(~is_present(q), F.lit("missing_label"))
-        .when(F.floor(q) != q, F.lit("fractional_label"))
+        .when(F.rint(q) != q, F.lit("fractional_label"))
         .when((q < LABEL_LOW) | (q > LABEL_HIGH), F.lit("label_out_of_range"))
         .when(color.isNull() | ~color.isin("red", "white"), F.lit("bad_color"))
     )

@@ -13,37 +13,6 @@ from pyspark.sql import functions as F
 from cuvee.functions.columns import is_whole_in_range, norm_text
 from cuvee.schema import QUALITY
 
-# Largest dimension table broadcast to every task; above it the join is salted.
-BROADCAST_MAX_ROWS = 1_000_000
-
-# Replicas of each dimension row in a salted join; a hot key is spread over this many tasks.
-SALT_BUCKETS = 32
-
-
-def join_dimension(
-    facts: DataFrame,
-    dim: DataFrame,
-    on: str,
-    how: str,
-    spread: str,
-    max_rows: int = BROADCAST_MAX_ROWS,
-) -> DataFrame:
-    """Join a large table to a table with one row per key, safe against hot keys.
-
-    When the dimension has at most ``max_rows`` rows it is broadcast, so
-    nothing is shuffled.  Otherwise each dimension row is copied into
-    ``SALT_BUCKETS`` salted keys and each fact row picks one by hashing
-    ``spread`` (another column, such as a line number), so a key holding a
-    large share of the rows is split over many tasks.
-    """
-    n = dim.limit(max_rows + 1).count()
-    if n <= max_rows:
-        return facts.join(F.broadcast(dim), on=on, how=how)
-    # A deterministic salt, so a recomputed partition joins exactly as before.
-    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(F.col(spread)), F.lit(SALT_BUCKETS)).cast("int"))
-    copies = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1))))
-    return salted.join(copies, on=[on, "_salt"], how=how).drop("_salt")
-
 
 def latest_per_key(df: DataFrame, key: str = "sample_id", order: str = "received_at") -> DataFrame:
     """One row per ``key``: the row with the largest ``order``.
@@ -83,7 +52,7 @@ def enrich_with_producers(samples: DataFrame, producers: DataFrame) -> DataFrame
         F.trim("producer_name").alias("producer_name"),
         norm_text("country").alias("country"),
     )
-    return join_dimension(samples, dim, "producer_id", "left", spread="sample_id").select(
+    return samples.join(dim, "producer_id", "left").select(
         "sample_id",
         "received_at",
         "producer_id",

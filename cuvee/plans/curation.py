@@ -11,36 +11,42 @@ so the table may live on any Hadoop-compatible file system.
 
 from __future__ import annotations
 
-import re
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cuvee.operators.samples import merge_corrections
 
-_VERSION = re.compile(r"/version=(\d+)/")
+def _commits(spark: SparkSession, table_dir: str) -> dict[int, str]:
+    """Version number -> folder name of every finished merge."""
+    try:
+        rows = spark.read.schema("version bigint, folder string").parquet(f"{table_dir}/commits").collect()
+    except AnalysisException:
+        return {}
+    return {r["version"]: r["folder"] for r in rows}
 
 
 def versions(spark: SparkSession, table_dir: str) -> list[int]:
     """Committed version numbers of the curated table, ascending."""
-    try:
-        files = spark.read.parquet(table_dir).inputFiles()
-    except AnalysisException:
-        return []
-    return sorted({int(m.group(1)) for f in files if (m := _VERSION.search(f))})
+    return sorted(_commits(spark, table_dir))
 
 
 def current_version(spark: SparkSession, table_dir: str) -> DataFrame | None:
     """The latest version of the curated table, or None before the first merge."""
-    found = versions(spark, table_dir)
-    return spark.read.parquet(f"{table_dir}/version={found[-1]}") if found else None
+    found = _commits(spark, table_dir)
+    return spark.read.parquet(f"{table_dir}/data/{found[max(found)]}") if found else None
 
 
 def merge_batch(spark: SparkSession, table_dir: str, batch: DataFrame) -> DataFrame:
-    """Upsert ``batch`` into the curated table at ``table_dir`` and return the new version."""
-    found = versions(spark, table_dir)
-    current = spark.read.parquet(f"{table_dir}/version={found[-1]}") if found else None
-    merged = merge_corrections(current, batch)
-    target = f"{table_dir}/version={(found[-1] if found else 0) + 1}"
-    merged.write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
+    """Upsert ``batch`` into the curated table at ``table_dir`` and return the new version.
+
+    Rows go to a new folder, which counts only once its name is in the commit table. An
+    interrupted merge leaves a folder that nothing reads, and can simply be run again."""
+    found = _commits(spark, table_dir)
+    folder, version = uuid.uuid4().hex, max(found, default=0) + 1
+    merge_corrections(current_version(spark, table_dir), batch).write.parquet(f"{table_dir}/data/{folder}")
+    commit = spark.range(1).select(F.lit(version).cast("bigint").alias("version"), F.lit(folder).alias("folder"))
+    commit.coalesce(1).write.mode("append").parquet(f"{table_dir}/commits")
+    return spark.read.parquet(f"{table_dir}/data/{folder}")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cuvee.functions.columns import is_present, norm_text, utc_month
 from cuvee.operators import metrics
-from cuvee.operators.samples import join_dimension, latest_per_key
+from cuvee.operators.samples import latest_per_key
 from cuvee.sources.tables import read_split, read_table
 
 
@@ -163,7 +163,7 @@ def metrics_rollup_color_country(spark: SparkSession, base_dir: str, model_id: i
     cur = current_samples(spark, base_dir)
     producers = read_table(spark, base_dir, "producers").select("producer_id", norm_text("country").alias("country_norm"))
     with_sample = log.join(cur, on="sample_id", how="inner")
-    joined = join_dimension(with_sample, producers, "producer_id", "left", spread="sample_id").select(
+    joined = with_sample.join(producers, "producer_id", "left").select(
         norm_text("color").alias("color_norm"), "country_norm", "label", "prediction"
     )
     cells = joined.groupingSets(

@@ -105,7 +105,11 @@ def linreg_fit(spark: SparkSession, base_dir: str) -> DataFrame:
 def _param_sets(spark: SparkSession, base_dir: str, *families: str) -> list:
     """Grid rows of the given families, by set_id (a settings table, bounded in size)."""
     grid = read_table(spark, base_dir, "param_grid").where(F.col("family").isin(*families)).orderBy("set_id")
-    return grid.limit(10_000).collect()
+    return grid.collect()
+
+
+def _given(value, default):
+    return default if value is None else value
 
 
 def _fitter(row) -> Callable[[DataFrame, int], object]:
@@ -115,19 +119,19 @@ def _fitter(row) -> Callable[[DataFrame, int], object]:
         return lambda df, parts: _LinearPredictor(
             models.fit_logistic(
                 df,
-                max_iter=row["max_iter"] or 100,
-                reg_param=row["reg_param"] or 0.0,
-                elastic_net=row["elastic_net"] or 0.0,
+                max_iter=_given(row["max_iter"], 100),
+                reg_param=_given(row["reg_param"], 0.0),
+                elastic_net=_given(row["elastic_net"], 0.0),
                 partitions=parts,
             )
         )
     if fam == "decision_tree":
         return lambda df, parts: models.fit_decision_tree(
-            df, max_depth=row["max_depth"] or 5, seed=row["seed"], partitions=parts
+            df, max_depth=_given(row["max_depth"], 5), seed=row["seed"], partitions=parts
         )
     if fam == "random_forest":
         return lambda df, parts: models.fit_random_forest(
-            df, num_trees=row["num_trees"] or 20, max_depth=row["max_depth"] or 5, seed=row["seed"], partitions=parts
+            df, num_trees=_given(row["num_trees"], 20), max_depth=_given(row["max_depth"], 5), seed=row["seed"], partitions=parts
         )
     if fam == "naive_bayes":
         return lambda df, parts: models.fit_naive_bayes(

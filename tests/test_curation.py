@@ -40,13 +40,12 @@ def test_merge_is_idempotent_and_order_free(spark, tmp_dir):
     assert len(results[0]) == 3
 
 
-def test_salted_join_equals_plain_join(spark):
-    from cuvee.operators.samples import join_dimension
-
-    # Made-up facts where one key holds most rows.
-    facts = spark.createDataFrame([(i, 1 if i % 5 else i % 3) for i in range(300)], "line_no bigint, k bigint")
-    dim = spark.createDataFrame([(1, "hot"), (2, "cold")], "k bigint, name string")
-    plain = sorted(tuple(r) for r in facts.join(dim, on="k", how="left").select("line_no", "k", "name").collect())
-    for bound in (10, 0):
-        got = join_dimension(facts, dim, "k", "left", spread="line_no", max_rows=bound)
-        assert sorted(tuple(r) for r in got.select("line_no", "k", "name").collect()) == plain
+def test_interrupted_merge_is_ignored(spark, tmp_dir):
+    table = os.path.join(tmp_dir, "interrupted")
+    first = curation.merge_batch(spark, table, spark.createDataFrame(rows()[:2], SCHEMA))
+    # Made-up remains of a merge that stopped before its commit.
+    spark.createDataFrame(rows()[4:], SCHEMA).write.parquet(f"{table}/data/unfinished")
+    assert curation.versions(spark, table) == [1]
+    assert curation.current_version(spark, table).collect() == first.collect()
+    again = curation.merge_batch(spark, table, spark.createDataFrame(rows()[2:4], SCHEMA))
+    assert curation.versions(spark, table) == [1, 2] and again.count() == 2
