@@ -73,7 +73,7 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH, trigger: int = TR
 
     counted = _scan(documents, length, trigger, "anchor long, n long", anchors)
     repeated = counted.groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1").select("anchor")
-    anchor_table = spark.sparkContext.broadcast(BitTable(repeated))
+    anchor_table = spark.sparkContext.broadcast(BitTable(repeated, 28))
 
     def parse(found: Phrases, ids: np.ndarray) -> list[np.ndarray]:
         some = anchor_table.value.has(found.anchor)
@@ -83,22 +83,23 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH, trigger: int = TR
     # The parse, without phrases whose trigger occurs once: none of their strings is repeated.
     parsed = stored(_scan(documents, length, trigger, "anchor long, phrase long, id long, first long, more long", parse), "parse")
     place = F.struct("id", "first")
-    dictionary = stored(parsed.groupBy("anchor", "phrase").agg(F.min(place).alias("place")), "dictionary")
-    own = dictionary.select(F.col("anchor").alias("_anchor"), F.col("phrase").alias("_phrase"), "place")
+    dictionary = stored(parsed.groupBy("anchor", "phrase").agg(F.min(place).alias("place"), F.count("*").alias("n")), "dictionary")
+    own = dictionary.where("n > 1").select(F.col("anchor").alias("_anchor"), F.col("phrase").alias("_phrase"), "place")
     later = parsed.join(own, (F.col("anchor") == F.col("_anchor")) & (F.col("phrase") == F.col("_phrase"))).where(place != F.col("place"))
     # Different phrases with one trigger can share strings; only their suffixes are compared.
-    mixed = dictionary.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select(F.col("anchor").alias("_anchor"))
-    several = dictionary.join(mixed, F.col("anchor") == F.col("_anchor")).select("phrase")
-    phrase_table = spark.sparkContext.broadcast(BitTable(several))
+    mixed = dictionary.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    mixed_table = spark.sparkContext.broadcast(BitTable(mixed, 26))
+    # One number for a phrase at its first place, so that its later copies are not taken up again.
+    entry = F.col("phrase").bitwiseXOR(F.shiftleft("place.id", 32)).bitwiseXOR(F.col("place.first"))
+    phrase_table = spark.sparkContext.broadcast(BitTable(dictionary.select(entry.alias("entry")), 26))
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in tokens.slices(batches, "text"):
             found, ids = Phrases(batch.column("text"), length, trigger), batch.column("id").to_numpy()
-            contents = found.contents()
-            some = np.flatnonzero(phrase_table.value.has(contents) & anchor_table.value.has(found.anchor))
-            order = some[np.lexsort((found.first[some], ids[found.row[some]]))]
+            first = (found.first - found.at[found.row]).astype(np.uint64)
+            entry = found.contents() ^ (ids[found.row].astype(np.uint64) << np.uint64(32)) ^ first
             rows = []
-            for k in order[np.unique(contents[order], return_index=True)[1]]:  # the first of equal phrases
+            for k in np.flatnonzero(phrase_table.value.has(entry) & mixed_table.value.has(found.anchor)):
                 row, first, last, trigger_at = found.row[k], found.first[k], found.last[k] + 1, found.place[k]
                 while first < last:
                     part = (trigger_at - first) // PART_STARTS

@@ -38,7 +38,7 @@ class BitTable:
     """A set of hashes in a table of fixed size: members are always found, others
     sometimes too. It only saves work; what it lets through is checked again."""
 
-    def __init__(self, hashes: DataFrame, bits: int = 28) -> None:
+    def __init__(self, hashes: DataFrame, bits: int = 27) -> None:
         (name,) = hashes.columns
         self.shift = 64 - bits + 6
         word = F.shiftrightunsigned(name, self.shift)
