@@ -1,12 +1,10 @@
 """A curated sample table with one current row per sample, kept by upserts.
 
-Each merge writes a new version folder (``version=1``, ``version=2``, ...)
-under the table folder: the newest row per sample of the previous version
-and the batch.  Writing a version cuts the lineage, so a long run of merges
-never builds an ever-growing plan, and a failed merge leaves the last
-complete version in place (Spark's commit protocol publishes a version only
-when its write succeeds).  Versions are found through Spark's file listing,
-so the table may live on any Hadoop-compatible file system.
+Each merge writes a new version into a folder of its own under ``data``: the newest
+row per sample of the previous version and the batch. The table ``commits`` names the
+folder of every finished version, so a merge that fails leaves the last version in
+place. Writing a version cuts the lineage, so a long run of merges never builds an
+ever-growing plan. All files may lie on any Hadoop-compatible file system.
 """
 
 from __future__ import annotations
@@ -19,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cuvee.operators.samples import merge_corrections
 
+
 def _commits(spark: SparkSession, table_dir: str) -> dict[int, str]:
     """Version number -> folder name of every finished merge."""
     try:
