@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from cuvee.functions.columns import all_finite
 from cuvee.schema import FEATURE_ORDER
 
-# A model is coefficients, not data; refuse to pull anything larger to the driver.
+# One model is coefficients, not data; refuse to pull anything larger to the driver.
 MAX_MODEL_ROWS = 100_000
 
 WEIGHTS_SCHEMA = T.StructType(
@@ -155,17 +155,3 @@ def model_from_weights(weights: DataFrame, model_id: int) -> LinearModel:
     if len(rows) > MAX_MODEL_ROWS:
         raise ValueError(f"model {model_id} has more than {MAX_MODEL_ROWS} weight rows")
     return model_from_rows(rows, model_id)
-
-
-def weights_rows(weights: DataFrame, family: str) -> list:
-    """All weight rows of one family's models, in one bounded read."""
-    rows = (
-        weights.where(F.col("family") == family)
-        .select("model_id", "family", "class_label", "term", "weight")
-        .limit(MAX_MODEL_ROWS + 1)
-        .collect()
-    )
-    if len(rows) > MAX_MODEL_ROWS:
-        raise ValueError(f"more than {MAX_MODEL_ROWS} weight rows for {family} models")
-    return rows
-

@@ -107,7 +107,7 @@ def population_stability(
         _long_values(actual, columns).select(F.lit("a").alias("side"), "column_name", "value")
     )
     # One row per measurement column: bounded by the schema, so broadcasting is safe.
-    binned = both.join(F.broadcast(stats), on="column_name", how="inner").select(
+    binned = both.join(F.broadcast(stats), on="column_name", how="left").select(
         "side",
         "column_name",
         F.when(

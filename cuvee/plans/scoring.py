@@ -6,13 +6,14 @@ have no shuffle except the small metric aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cuvee.functions.columns import all_finite
 from cuvee.operators import metrics
-from cuvee.operators.linear_model import LinearModel, model_from_rows, model_from_weights, weights_rows
+from cuvee.operators.linear_model import LinearModel, model_from_weights
 from cuvee.operators.prepare import assemble_features, evaluation_rows
+from cuvee.operators.saved_models import for_every_model, measurement_array, model_prediction, model_table
 from cuvee.schema import FEATURE_ORDER, MEASUREMENTS, QUALITY
 from cuvee.sources.model_store import load_model, read_model_rows, save_model
 from cuvee.sources.tables import new_work_dir, read_split, read_table
@@ -64,38 +65,24 @@ def preview_predictions(spark: SparkSession, base_dir: str, model_id: int = 101,
     """First scored validation rows by sample_id and received_at, with their feature vectors."""
     model = _model(spark, base_dir, model_id)
     rows = evaluation_rows(read_split(spark, base_dir, "validation"))
-    scored = assemble_features(model.score(rows, probabilities=False), FEATURE_ORDER)
-    return (
-        scored.orderBy(F.col("sample_id").asc_nulls_first(), F.col("received_at").asc_nulls_first())
-        .limit(n)
-        .select("sample_id", "features", F.col(QUALITY).alias("label"), "prediction")
-    )
+    first = rows.orderBy(F.col("sample_id").asc_nulls_first(), F.col("received_at").asc_nulls_first()).limit(n)
+    scored = assemble_features(model.score(first, probabilities=False), FEATURE_ORDER)
+    return scored.select("sample_id", "features", F.col(QUALITY).alias("label"), "prediction")
 
 
 def score_all_models_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score validation rows with every saved multinomial model and rank models by weighted F1.
 
-    One scan: each row gets every model's prediction, then the rows are
-    exploded into (model_id, prediction) pairs for one confusion count.  The
-    ranking window sees one row per model.
+    The rows are scanned once and joined to the models' weights; the ranking window
+    sees one row per model.
     """
-    from pyspark.sql import Window
-
-    weights = read_table(spark, base_dir, "model_weights")
-    rows_by_model: dict[int, list] = {}
-    for r in weights_rows(weights, "multinomial"):
-        rows_by_model.setdefault(int(r["model_id"]), []).append(r)
+    weights = read_table(spark, base_dir, "model_weights").where("family = 'multinomial'")
     rows = evaluation_rows(read_split(spark, base_dir, "validation"))
-    preds = []
-    for mid in sorted(rows_by_model):
-        model = model_from_rows(rows_by_model[mid], mid)
-        scores = F.array(*model.score_columns())
-        pred = (F.array_position(scores, F.array_max(scores)) - 1).cast("double")
-        preds.append(F.struct(F.lit(mid).cast("bigint").alias("model_id"), pred.alias("prediction")))
-    long = rows.select(F.col(QUALITY).alias("label"), F.explode(F.array(*preds)).alias("p")).select(
-        "label", "p.model_id", "p.prediction"
+    rows = for_every_model(rows.select(F.col(QUALITY).alias("label"), measurement_array().alias("measurements")), weights)
+    scored = rows.join(model_table(weights), "model_id").select(
+        "model_id", "label", model_prediction(F.col("classes"), F.col("measurements")).alias("prediction")
     )
-    m = metrics.classification_metrics(long, ("model_id",))
+    m = metrics.classification_metrics(scored, ("model_id",))
     rank = F.row_number().over(Window.orderBy(F.col("f1").desc_nulls_last(), F.col("model_id").asc()))
     return m.select("model_id", "rows", "accuracy", "f1", rank.cast("int").alias("rank"))
 

@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cuvee.functions.columns import is_present, norm_text, utc_month
+from cuvee.functions.columns import all_finite, is_present, norm_text, utc_month
 from cuvee.operators import metrics
 from cuvee.operators.samples import latest_per_key
-from cuvee.sources.tables import read_split, read_table
+from cuvee.operators.saved_models import for_every_model, measurement_array, model_prediction, model_table
+from cuvee.schema import FEATURE_ORDER, QUALITY
+from cuvee.sources.tables import new_work_dir, read_split, read_table
 
 
 def _log(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -182,58 +184,108 @@ def metrics_rollup_color_country(spark: SparkSession, base_dir: str, model_id: i
 def scoring_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per saved model and split: distinct samples, how many the model scored, how many it missed.
 
-    Each table is read once.  Sample ids of both splits and (model, sample)
-    pairs of the log are unioned and gathered per sample id (at most two
-    splits and one entry per saved model each); then one aggregation per
-    split counts the samples and, for every saved model, those it scored.
-    The saved models are a small catalogue, read once with a size bound.
+    The log is reduced to distinct (model, sample) pairs, which meet the samples on
+    their id and are counted per model and split.
     """
-    ids = [r["model_id"] for r in saved_model_ids(read_table(spark, base_dir, "model_weights"))]
-    split_ids = [
+    ids = {split: read_split(spark, base_dir, split).select("sample_id").distinct() for split in ("test", "validation")}
+    samples = ids["test"].select("sample_id", F.lit("test").alias("split")).unionByName(
+        ids["validation"].select("sample_id", F.lit("validation").alias("split"))
+    )
+    sizes = samples.groupBy("split").agg(F.count(F.lit(1)).alias("samples"))
+    pairs = _log(spark, base_dir).select("model_id", "sample_id").distinct()
+    scored = pairs.join(samples, "sample_id").groupBy("model_id", "split").agg(F.count(F.lit(1)).alias("scored"))
+    models = read_table(spark, base_dir, "model_weights").select("model_id").distinct()
+    grid = models.select("model_id", F.explode(F.array(*map(F.lit, ids))).alias("split"))
+    counted = grid.join(sizes, "split", "left").join(scored, ["model_id", "split"], "left").na.fill(0, ["samples", "scored"])
+    return counted.select("model_id", "split", "samples", "scored", (F.col("samples") - F.col("scored")).alias("unscored"))
+
+
+def model_drift_by_producer(spark: SparkSession, base_dir: str, model_id: int = 101) -> DataFrame:
+    """Weighted F1 of one model per producer and month, beside the producer's previous month.
+
+    The window that looks back sees one row per producer and month."""
+    log = _log(spark, base_dir).where((F.col("model_id") == model_id) & is_present("label"))
+    samples = read_split(spark, base_dir, "test").select("sample_id", "received_at", "producer_id").unionByName(
+        read_split(spark, base_dir, "validation").select("sample_id", "received_at", "producer_id")
+    )
+    rows = log.join(latest_per_key(samples), "sample_id").withColumn("month", utc_month("scored_at"))
+    m = metrics.classification_metrics(rows, ("producer_id", "month"))
+    earlier = Window.partitionBy("producer_id").orderBy("month")
+    return m.select("producer_id", "month", "rows", "f1", F.lag("f1").over(earlier).alias("previous_f1"))
+
+
+MODEL_DRIFT_BY_PRODUCER_SQL = """
+WITH v AS (SELECT sample_id, received_at, producer_id FROM test_samples
+           UNION ALL SELECT sample_id, received_at, producer_id FROM validation_samples),
+c AS (SELECT sample_id, producer_id FROM (SELECT *, row_number() OVER (
+        PARTITION BY sample_id ORDER BY received_at DESC, producer_id DESC NULLS LAST) AS k FROM v) t WHERE k = 1),
+s AS (SELECT c.producer_id, strftime(l.scored_at AT TIME ZONE 'UTC', '%Y-%m') AS month, l.label, l.prediction
+      FROM scored_samples l JOIN c ON l.sample_id = c.sample_id
+      WHERE l.model_id = 101 AND l.label IS NOT NULL AND NOT isnan(l.label)),
+a AS (SELECT producer_id, month, label AS c, count(*) AS n, count(*) FILTER (label = prediction) AS tp FROM s GROUP BY ALL),
+p AS (SELECT producer_id, month, prediction AS c, count(*) AS m FROM s GROUP BY ALL),
+g AS (SELECT a.producer_id, a.month, CAST(sum(n) AS BIGINT) AS rows, sum(n * 2.0 * tp / (n + coalesce(m, 0))) / sum(n) AS f1
+      FROM a LEFT JOIN p ON a.producer_id IS NOT DISTINCT FROM p.producer_id AND a.month = p.month AND a.c = p.c
+      GROUP BY 1, 2)
+SELECT *, lag(f1) OVER (PARTITION BY producer_id ORDER BY month) AS previous_f1 FROM g
+"""
+
+
+def prediction_audit(spark: SparkSession, base_dir: str, tolerance: float = 1e-5) -> DataFrame:
+    """Logged predictions that the saved weights do not give for the sample version that was scored.
+
+    ``recomputed`` is null where the version or the model is gone or a measurement that
+    the model uses is unusable. If several rows claim to be that version, the value
+    nearest to the logged one counts. Repeated log rows are counted before the joins and
+    written out again at the end."""
+    columns = ["sample_id", "sample_received_at", "model_id", "scored_at", "prediction"]
+    log = read_table(spark, base_dir, "prediction_log").groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
+    versions = [
         read_split(spark, base_dir, split).select(
-            "sample_id", F.lit(split).alias("split"), F.lit(None).cast("bigint").alias("model_id")
+            "sample_id", F.col("received_at").alias("sample_received_at"), measurement_array().alias("measurements")
         )
         for split in ("test", "validation")
     ]
-    scored_pairs = (
-        _log(spark, base_dir)
-        .where(F.col("model_id").isin(*ids) if ids else F.lit(False))
-        .select("sample_id", F.lit(None).cast("string").alias("split"), "model_id")
+    models = model_table(read_table(spark, base_dir, "model_weights"))
+    value = model_prediction(F.col("classes"), F.col("measurements"))
+    found = (
+        log.join(versions[0].unionByName(versions[1]), ["sample_id", "sample_received_at"], "left")
+        .join(models, "model_id", "left")
+        .select(*columns, "copies", value.alias("value"))
     )
-    per_sample = (
-        split_ids[0].unionByName(split_ids[1]).unionByName(scored_pairs)
-        .groupBy("sample_id")
-        .agg(F.collect_set("split").alias("splits"), F.collect_set("model_id").alias("models"))
-    )
-    per_split = (
-        per_sample.select(F.explode("splits").alias("split"), "models")
-        .groupBy("split")
-        .agg(
-            F.count(F.lit(1)).alias("samples"),
-            *[F.sum(F.when(F.array_contains("models", m), 1).otherwise(0)).alias(f"m{i}") for i, m in enumerate(ids)],
-        )
-    )
-    by_model = F.explode(
-        F.array(*[F.struct(F.lit(m).cast("bigint").alias("model_id"), F.col(f"m{i}").alias("scored")) for i, m in enumerate(ids)])
-    ) if ids else F.explode(F.array().cast("array<struct<model_id:bigint,scored:bigint>>"))
-    splits = spark.createDataFrame([("test",), ("validation",)], "split string")
-    rows = splits.join(per_split, on="split", how="left").select("split", "samples", by_model.alias("c"))
-    samples_ = F.coalesce(F.col("samples"), F.lit(0)).cast("bigint")
-    scored_ = F.coalesce(F.col("c.scored"), F.lit(0)).cast("bigint")
-    return rows.select(
-        F.col("c.model_id").alias("model_id"), "split", samples_.alias("samples"), scored_.alias("scored"),
-        (samples_ - scored_).alias("unscored"),
+    off = F.abs(F.col("value") - F.col("prediction"))
+    nearest = F.min(F.when(F.col("value").isNotNull(), F.struct(off.alias("off"), "value")))
+    audited = found.groupBy(*columns, "copies").agg(nearest.alias("nearest"))
+    wrong = audited.where(F.col("nearest").isNull() | (F.col("nearest.off") > tolerance))
+    return wrong.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
+        *columns, F.col("nearest.value").alias("recomputed")
     )
 
 
-def saved_model_ids(weights: DataFrame) -> list:
-    """Distinct saved model ids, ascending, read with a bound (the catalogue is small)."""
-    from cuvee.operators.linear_model import MAX_MODEL_ROWS
+def append_missing_scores(spark: SparkSession, log_path: str, samples: DataFrame, weights: DataFrame) -> DataFrame:
+    """Score the current version of each sample with every model that has not scored it
+    yet, append the predictions to the Parquet log at ``log_path``, and return them.
 
-    rows = weights.select("model_id").distinct().orderBy("model_id").limit(MAX_MODEL_ROWS + 1).collect()
-    if len(rows) > MAX_MODEL_ROWS:
-        raise ValueError("model catalogue larger than expected")
-    return rows
+    Samples with an unusable measurement are left out. The new rows are stored before
+    they are appended, so a run that stops half-way can be repeated: it scores what the
+    log still lacks. Log columns that scoring does not know are null."""
+    log = spark.read.parquet(log_path)
+    current = latest_per_key(samples.select("sample_id", "received_at", QUALITY, *FEATURE_ORDER)).where(all_finite(FEATURE_ORDER))
+    wanted = for_every_model(
+        current.select("sample_id", F.col(QUALITY).alias("label"), measurement_array().alias("measurements")), weights
+    )
+    missing = wanted.join(log.select("model_id", "sample_id").distinct(), ["model_id", "sample_id"], "left_anti")
+    scored = missing.join(model_table(weights), "model_id").select(
+        "model_id", "sample_id", "label", model_prediction(F.col("classes"), F.col("measurements")).alias("prediction")
+    )
+    path = new_work_dir(spark, "new-scores")
+    scored.withColumn("scored_at", F.current_timestamp()).write.parquet(path)
+    new = spark.read.parquet(path)
+    known = set(new.columns)
+    new.select(
+        *[(F.col(f.name) if f.name in known else F.lit(None)).cast(f.dataType).alias(f.name) for f in log.schema.fields]
+    ).write.mode("append").parquet(log_path)
+    return new.select("model_id", "sample_id", "label", "prediction")
 
 
 SCORING_COVERAGE_SQL = """

@@ -24,11 +24,9 @@ from cuvee.schema import FEATURE_ORDER, MEASUREMENTS, QUALITY
 from cuvee.sources.model_store import load_model, save_model
 from cuvee.sources.tables import new_work_dir, read_split, read_table
 
-# Fits submitted at once when the training set is small; each fit is itself distributed.
+# Fits submitted at once. Each is itself distributed and caches its own copy of the
+# training rows (spilling to disk), so set it to 1 where one fit fills the cluster.
 FIT_PARALLELISM = 10
-# Each concurrent fit caches its own copy of the training rows, so concurrency
-# is limited to about this many training rows held at once across the cluster.
-CONCURRENT_FIT_ROWS = 200_000_000
 
 
 def _cols(df: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
@@ -47,11 +45,11 @@ def _score_metrics(predict: Callable[[DataFrame], DataFrame], rows: DataFrame, s
 
 
 def _train_and_report(
-    fit: Callable[[DataFrame, int], object], train: DataFrame, validation: DataFrame
+    fit: Callable[[DataFrame], object], train: DataFrame, validation: DataFrame
 ) -> DataFrame:
     train_rows = _persist(_cols(training_rows(train)))
     try:
-        model = fit(train_rows, models.fit_partitions(train_rows.count()))
+        model = fit(train_rows)
         out = _score_metrics(model.predict, train_rows, "train").unionByName(
             _score_metrics(model.predict, _cols(evaluation_rows(validation)), "validation")
         )
@@ -76,9 +74,9 @@ class _LinearPredictor:
 
 def logreg_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Coefficients of unregularised multinomial logistic regression on the training samples."""
-    rows = _persist(training_rows(read_split(spark, base_dir, "train")))
+    rows = _persist(_cols(training_rows(read_split(spark, base_dir, "train"))))
     try:
-        model = models.fit_logistic(rows, partitions=models.fit_partitions(rows.count()))
+        model = models.fit_logistic(rows)
     finally:
         rows.unpersist()
     return model.weights_frame(spark).select("class_label", "term", "weight")
@@ -88,7 +86,7 @@ def training_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accuracy and weighted F1 of a freshly fitted classifier on its own training rows."""
     train = _persist(_cols(training_rows(read_split(spark, base_dir, "train"))))
     try:
-        model = models.fit_logistic(train, partitions=models.fit_partitions(train.count()))
+        model = models.fit_logistic(train)
         out = _materialize(_score_metrics(_LinearPredictor(model).predict, train, "train"))
     finally:
         train.unpersist()
@@ -112,29 +110,28 @@ def _given(value, default):
     return default if value is None else value
 
 
-def _fitter(row) -> Callable[[DataFrame, int], object]:
-    """A function (training rows, partitions) -> fitted model for one grid setting."""
+def _fitter(row) -> Callable[[DataFrame], object]:
+    """A function from training rows to a fitted model, for one grid setting."""
     fam = row["family"]
     if fam == "logistic":
-        return lambda df, parts: _LinearPredictor(
+        return lambda df: _LinearPredictor(
             models.fit_logistic(
                 df,
                 max_iter=_given(row["max_iter"], 100),
                 reg_param=_given(row["reg_param"], 0.0),
                 elastic_net=_given(row["elastic_net"], 0.0),
-                partitions=parts,
             )
         )
     if fam == "decision_tree":
-        return lambda df, parts: models.fit_decision_tree(
-            df, max_depth=_given(row["max_depth"], 5), seed=row["seed"], partitions=parts
+        return lambda df: models.fit_decision_tree(
+            df, max_depth=_given(row["max_depth"], 5), seed=row["seed"]
         )
     if fam == "random_forest":
-        return lambda df, parts: models.fit_random_forest(
-            df, num_trees=_given(row["num_trees"], 20), max_depth=_given(row["max_depth"], 5), seed=row["seed"], partitions=parts
+        return lambda df: models.fit_random_forest(
+            df, num_trees=_given(row["num_trees"], 20), max_depth=_given(row["max_depth"], 5), seed=row["seed"]
         )
     if fam == "naive_bayes":
-        return lambda df, parts: models.fit_naive_bayes(
+        return lambda df: models.fit_naive_bayes(
             df, smoothing=row["reg_param"] if row["reg_param"] is not None else 1.0
         )
     raise ValueError(f"not a classifier family: {fam}")
@@ -147,18 +144,8 @@ def _non_negative(df: DataFrame) -> DataFrame:
     return df.where(pred)
 
 
-def fit_parallelism(rows: int, wanted: int = FIT_PARALLELISM) -> int:
-    """How many fits to run side by side on a training set of ``rows`` rows.
-
-    Small training sets gain from concurrency because a fit's many short
-    jobs leave the cluster idle; large ones run one fit at a time so the
-    cached copies fit in memory.
-    """
-    return max(1, min(wanted, CONCURRENT_FIT_ROWS // max(rows, 1)))
-
-
 def _evaluate_sets(
-    sets: list, train: DataFrame, validation: DataFrame
+    sets: list, train: DataFrame, validation: DataFrame, parallelism: int = FIT_PARALLELISM
 ) -> list[tuple[int, float | None, float | None]]:
     """Fit each setting on ``train`` and score ``validation``: (set_id, accuracy, f1)."""
 
@@ -166,14 +153,12 @@ def _evaluate_sets(
         t, v = train, validation
         if row["family"] == "naive_bayes":
             t, v = _non_negative(t), _non_negative(v)
-        model = _fitter(row)(t, parts)
+        model = _fitter(row)(t)
         m = _score_metrics(model.predict, v, "validation").collect()
         acc, f1 = (m[0]["accuracy"], m[0]["f1"]) if m else (None, None)
         return int(row["set_id"]), acc, f1
 
-    rows = train.count()
-    parts = models.fit_partitions(rows)
-    with ThreadPoolExecutor(max_workers=fit_parallelism(rows)) as pool:
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
         return list(pool.map(run, sets))
 
 
@@ -253,13 +238,15 @@ def naive_bayes_fit(spark: SparkSession, base_dir: str) -> DataFrame:
 def one_vs_rest_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     """One binary logistic model per quality class; training and validation metrics."""
     return _train_and_report(
-        lambda df, parts: models.fit_one_vs_rest(df, parallelism=fit_parallelism(df.count()), partitions=parts),
+        lambda df: models.fit_one_vs_rest(df, parallelism=FIT_PARALLELISM),
         read_split(spark, base_dir, "train"),
         read_split(spark, base_dir, "validation"),
     )
 
 
-def cross_validate(spark: SparkSession, base_dir: str, folds: int = 5) -> DataFrame:
+def cross_validate(
+    spark: SparkSession, base_dir: str, folds: int = 5, parallelism: int = FIT_PARALLELISM
+) -> DataFrame:
     """Mean, min and max F1 over ``folds`` folds (sample_id modulo folds) per logistic setting."""
     sets = _param_sets(spark, base_dir, "logistic")
     train = _persist(
@@ -274,13 +261,11 @@ def cross_validate(spark: SparkSession, base_dir: str, folds: int = 5) -> DataFr
             row, k = job
             fit_rows = train.where(F.col("fold") != k)
             test_rows = train.where(F.col("fold") == k)
-            model = _fitter(row)(fit_rows, parts)
+            model = _fitter(row)(fit_rows)
             m = _score_metrics(model.predict, test_rows, "fold").collect()
             return int(row["set_id"]), k, (m[0]["f1"] if m else None)
 
-        rows = train.count()
-        parts = models.fit_partitions(rows)
-        with ThreadPoolExecutor(max_workers=fit_parallelism(rows)) as pool:
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
             results = list(pool.map(run, jobs))
     finally:
         train.unpersist()
@@ -310,7 +295,7 @@ def train_validate(
         usable = flagged.where("_ok").drop("_ok")
         counts = {r["_ok"]: r["n"] for r in flagged.groupBy("_ok").agg(F.count(F.lit(1)).alias("n")).collect()}
         rejected = counts.get(False, 0)
-        fitted = models.fit_logistic(usable, partitions=models.fit_partitions(counts.get(True, 0)))
+        fitted = models.fit_logistic(usable)
         save_model(spark, fitted, model_path)
         predictor = _LinearPredictor(load_model(spark, model_path))
         out = _materialize(
@@ -343,7 +328,7 @@ def retrain_on_current_samples(spark: SparkSession, base_dir: str, model_path: s
     validation = _cols(evaluation_rows(read_split(spark, base_dir, "validation")))
     path = model_path or new_work_dir(spark, "quality-model")
     try:
-        model = models.fit_logistic(train, partitions=models.fit_partitions(train.count()))
+        model = models.fit_logistic(train)
         save_model(spark, model, path)
         predictor = _LinearPredictor(model)
         out = _materialize(
