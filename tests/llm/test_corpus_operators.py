@@ -127,6 +127,15 @@ def test_repeated_passages_are_found_and_others_are_not(spark):
     assert set(got) == {1, 2} and got[1]["first_word"] >= 80
 
 
+def test_short_passages_with_a_changed_word_are_all_found(spark):
+    docs = []
+    for n in range(150):
+        passage = prose(1000 + n, 50).split()
+        docs += [(2 * n, " ".join(passage)), (2 * n + 1, " ".join([*passage[:25], "new", *passage[26:]]))]
+    got = {r["doc_id"] for r in passages.near_duplicate_passages(spark.createDataFrame(docs, DOCS)).collect()}
+    assert got == set(range(300))
+
+
 def test_similar_vectors_recall(spark):
     rng = np.random.default_rng(1)
     base = rng.standard_normal((600, 16))
