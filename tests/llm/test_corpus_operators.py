@@ -136,6 +136,15 @@ def test_short_passages_with_a_changed_word_are_all_found(spark):
     assert got == set(range(300))
 
 
+def test_passages_are_found_where_a_text_holds_a_part_first(spark):
+    docs = []
+    for n in range(60):
+        passage = prose(2000 + n, 50).split()
+        docs += [(2 * n, " ".join([*passage[:35], prose(3000 + n, 80), *passage])), (2 * n + 1, " ".join(passage))]
+    got = {r["doc_id"] for r in passages.near_duplicate_passages(spark.createDataFrame(docs, DOCS)).collect()}
+    assert got == set(range(120))
+
+
 def test_similar_vectors_recall(spark):
     rng = np.random.default_rng(1)
     base = rng.standard_normal((600, 16))
