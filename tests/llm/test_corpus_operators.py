@@ -145,6 +145,16 @@ def test_passages_are_found_where_a_text_holds_a_part_first(spark):
     assert got == set(range(120))
 
 
+def test_passages_are_found_though_the_first_text_holds_only_a_part(spark):
+    docs = []
+    for n in range(40):
+        passage = prose(4000 + n, 50).split()
+        part = " ".join([prose(5000 + n, 60), *passage[4:42], prose(6000 + n, 60)])
+        docs += [(n, part), *((100 * k + n, " ".join([prose(7000 + 100 * k + n, 60), *passage])) for k in (1, 2))]
+    got = {r["doc_id"]: r["group_ids"] for r in passages.near_duplicate_passages(spark.createDataFrame(docs, DOCS)).collect()}
+    assert got == {100 * k + n: [100 + n] for k in (1, 2) for n in range(40)}
+
+
 def test_similar_vectors_recall(spark):
     rng = np.random.default_rng(1)
     base = rng.standard_normal((600, 16))
