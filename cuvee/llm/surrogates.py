@@ -14,17 +14,19 @@ from cuvee.llm.storage import stored
 MALE = r"Mr|Herr|Monsieur|Señor|Sr|Signor|господин|г-н"
 FEMALE = r"Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Signora|госпожа|г-жа"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+#: A name, perhaps after initials.
+_NAME = r"(?:(?:\p{Lu}\.)+ )*(?:\p{Lu}\.)*\p{Lu}[\p{L}'-]+"
 #: What is looked for, in this order at each place of a text.
 ENTITIES = "|".join(
     [
         r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
         rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)",
-        r"(?<![0-9A-Za-z])[0-9a-fA-F]{32,128}+(?![0-9A-Za-z])",
+        r"(?<![0-9A-Za-z])[0-9a-fA-F]{32,}+(?![0-9A-Za-z])",
         r"(?<![0-9A-Za-z])\d{4}(?:[ -]?\d{4}){3}(?![0-9A-Za-z])",
         r"(?<![0-9A-Za-z])(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?![0-9A-Za-z])",
         r"\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?![0-9A-Za-z])",
         r"(?<![0-9A-Za-z-])\d{3}-\d{2,3}-\d{4}(?![0-9A-Za-z-])",
-        rf"(?<!\p{{L}})(?:{MALE}|{FEMALE})\.? \p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+){{0,2}}",
+        rf"(?<!\p{{L}})(?:{MALE}|{FEMALE})\.? {_NAME}(?: {_NAME}){{0,2}}",
     ]
 )
 LATIN = "ba de fi go lu ma ne ri so tu va ke li mo ra se"
@@ -93,6 +95,16 @@ def _names(entity: Column) -> tuple[Column, Column]:
     return words[0], F.slice(named, F.lit(2), F.greatest(last, F.lit(0)))
 
 
+def _people(entities: Column) -> Column:
+    """(word, identity) of each name, without initials, that stands after a title."""
+    bare = lambda w: F.regexp_replace(w, r"^(\p{Lu}\.)+|('s|['-]+)$", "")
+    each = lambda e: F.zip_with(
+        F.slice(F.split(e, " "), F.lit(2), F.size(F.split(e, " "))), _names(e)[1], lambda w, n: F.struct(bare(w).alias("word"), n.alias("identity"))
+    )
+    named = F.flatten(F.transform(F.filter(entities, lambda e: _kind(e) == "person"), each))
+    return F.filter(named, lambda p: F.length(p["word"]) > 1)
+
+
 def identities(entity: Column) -> Column:
     """What an entity is, whatever its format: one string, or one for each of a person's names."""
     kind = _kind(entity)
@@ -176,7 +188,7 @@ def replace_personal_data(documents: DataFrame, key: str, text: str = "text") ->
     """The documents with every detected entity in ``text`` replaced.
 
     Detected are e-mail and IP addresses, card, telephone and similar numbers, long hex
-    secrets, and names after a title. One value gets one surrogate in the whole corpus,
+    secrets, and names after a title, which are then replaced all over their text. One value gets one surrogate in the whole corpus,
     in whatever format it is written, and two values never share one: after a first draw,
     those that clash are drawn again. Without ``key`` the surrogates cannot be derived.
     Null texts stay null; other columns, row order within a text and everything between
@@ -195,8 +207,18 @@ def replace_personal_data(documents: DataFrame, key: str, text: str = "text") ->
         own = own.groupBy("_text").agg(F.map_from_entries(F.collect_list(F.struct("identity", "draw"))).alias("_draws"))
         rows = documents.join(own, F.xxhash64(body) == F.col("_text"), "left")
         draws = F.coalesce("_draws", F.create_map().cast("map<string,int>"))
-    between = F.split(body, ENTITIES, -1)
-    made = F.transform(entities, lambda e: surrogate(e, key, draws))
+    rows = rows.withColumn("_people", F.when(has, _people(entities)))
+    words = F.array_join(F.array_distinct(F.col("_people.word")), "|")
+    mentions = F.concat(F.lit(ENTITIES + r"|(?<!\p{L})(?:"), words, F.lit(r")(?!\p{L})"))
+    rows = rows.withColumn("_pattern", F.when(F.size("_people") > 0, mentions).otherwise(ENTITIES))
+    between = F.split(body, F.col("_pattern"), -1)
+    draw = lambda identity: F.lit(0) if draws is None else F.coalesce(F.element_at(draws, identity), F.lit(0))
+    name = lambda n: _let(_digest(n, key, draw(n)), lambda digest: _made_name(n, digest, draw(n)))
+    own = lambda e: F.filter("_people", lambda p: p["word"] == e)
+    made = F.transform(
+        F.regexp_extract_all(body, F.col("_pattern"), F.lit(0)),
+        lambda e: F.when(F.exists("_people", lambda p: p["word"] == e), name(own(e)[0]["identity"])).otherwise(surrogate(e, key, draws)),
+    )
     joined = F.array_join(F.zip_with(between, made, lambda part, new: F.concat(part, F.coalesce(new, F.lit("")))), "")
     new = F.when(has, joined).otherwise(body)
     return rows.select(*(new.alias(text) if c == f"`{text}`" else F.col(c) for c in names))

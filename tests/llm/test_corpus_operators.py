@@ -184,6 +184,17 @@ def test_surrogates_keep_kind_and_identity(spark):
     assert names[1] == names[4].rstrip(".") and names[0].endswith("na")
 
 
+def test_names_are_replaced_where_they_stand_alone(spark):
+    # Made-up personal data.
+    texts = ["Mrs. Ana Bell came. Bell said that Ana's Bellows fell.", "Mr. J. Smith and Mr. K.Jones left; Smith ran.", "key " + "0af3" * 40 + " end"]
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCS)
+    got = {r["doc_id"]: r["text"] for r in surrogates.replace_personal_data(docs, "test key").collect()}
+    words = got[0].replace(".", "").split()
+    assert words[2] == words[4] != "Bell" and words[7] == words[1] + "'s" and words[8] == "Bellows"
+    assert "Smith" not in got[1] and "Jones" not in got[1] and got[1].endswith(" ran.")
+    assert "0af30af3" not in got[2] and len(got[2]) == len(texts[2])
+
+
 def test_language_model_tells_marks_from_words(spark):
     rows = [(i, "xx", prose(i, 60)) for i in range(200)] + [(900, "xx", "#$% " * 50), (901, None, prose(901, 60)), (902, "xx", None)]
     docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
