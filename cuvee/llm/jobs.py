@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuvee.llm import decontamination, embeddings, exact_substrings, language_model, passages, pieces, sharding, simhash, surrogates, warc
+from cuvee.llm import decontamination, embeddings, exact_substrings, language_model, passages, pieces, sharding, simhash, surrogates, vector_codes, warc
+from cuvee.llm.storage import stored
 from cuvee.sources.tables import new_work_dir, read_table
 
 SHARDS = 24
@@ -88,3 +89,17 @@ def remove_repeated_strings(spark: SparkSession, base_dir: str) -> DataFrame:
 def find_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """List the passages of 50 words or more that nearly recur in the corpus."""
     return passages.near_duplicate_passages(read_table(spark, base_dir, "documents"))
+
+
+def compress_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Code every embedding in 16 bytes, and sum the coding errors of each label."""
+    coded, books = vector_codes.compress(read_table(spark, base_dir, "embeddings").select("vec_id", "label", "embedding"))
+    coded = stored(coded.select("row.vec_id", "row.label", "code", "error"), "vector-codes")
+    labels = coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    return coded.join(labels, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id",
+        F.concat_ws("", F.transform("code", lambda entry: F.lower(F.lpad(F.hex(entry), 2, "0")))).alias("code"),
+        "error",
+        "label_error",
+        F.lit(vector_codes.codebooks_digest(books)).alias("codebooks_sha256"),
+    )
