@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuvee.llm import decontamination, embeddings, exact_substrings, language_model, passages, pieces, sharding, simhash, surrogates, vector_codes, warc
+from cuvee.llm import decontamination, embeddings, exact_substrings, language_model, lexical_search, passages, pieces, sharding, simhash, surrogates, vector_codes, warc
 from cuvee.llm.storage import stored
 from cuvee.sources.tables import new_work_dir, read_table
 
@@ -103,3 +103,9 @@ def compress_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
         "label_error",
         F.lit(vector_codes.codebooks_digest(books)).alias("codebooks_sha256"),
     )
+
+
+def rank_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 documents that share most weighted terms with each benchmark item."""
+    index = lexical_search.build_index(read_table(spark, base_dir, "documents"))
+    return lexical_search.search(index, read_table(spark, base_dir, "benchmark"))
