@@ -134,7 +134,7 @@ def _index(batches: Iterator[pa.RecordBatch], gathered: int) -> Iterator[pa.Reco
         yield from rows()
 
 
-def build_index(documents: DataFrame, key: str = "doc_id", text: str = "text", gathered: int = 2_000_000) -> DataFrame:
+def build_index(documents: DataFrame, key: str = "doc_id", text: str = "text", gathered: int = 1_000_000) -> DataFrame:
     """The stored index of all documents with an id (a whole number) and at least one term.
 
     Terms are runs of 0-9, A-Z, a-z and all non-ASCII characters, with A-Z lower-cased.
