@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuvee.llm import decontamination, embeddings, exact_substrings, language_model, lexical_search, passages, pieces, sharding, simhash, surrogates, vector_codes, warc
+from cuvee.llm import decontamination, embeddings, exact_substrings, language_model, lexical_search, passages, pieces, sharding, simhash, surrogates, text_scores, vector_codes, warc
 from cuvee.llm.storage import stored
 from cuvee.sources.tables import new_work_dir, read_table
 
@@ -109,3 +109,15 @@ def rank_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 20 documents that share most weighted terms with each benchmark item."""
     index = lexical_search.build_index(read_table(spark, base_dir, "documents"))
     return lexical_search.search(index, read_table(spark, base_dir, "benchmark"))
+
+
+def score_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The log probability of every document under a model of six sevenths of them.
+
+    The last seventh, by a checksum of the id, is held out to judge the model."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    documents = read_table(spark, base_dir, "documents")
+    scored = text_scores.score_texts(documents, F.coalesce(~held_out, F.lit(True)), pieces.model_path())
+    return scored.select(
+        F.col("id").alias("doc_id"), (~F.col("learned")).alias("held_out"), *(c for c in scored.columns if c not in ("id", "learned"))
+    )
