@@ -89,3 +89,13 @@ def approx_distinct_lots(samples: DataFrame, rsd: float = 0.01) -> DataFrame:
     return rows.groupBy("producer_id").agg(
         F.approx_count_distinct(F.upper(F.trim("lot_code")), rsd).cast("bigint").alias("lots")
     )
+
+
+def version_history(rows: DataFrame, key: str = "sample_id", order: str = "received_at") -> DataFrame:
+    """Distinct rows with ``replaced_at``: the next later ``order`` of the same ``key``, null for the current version.
+
+    Null equals null, and NaN equals NaN. Rows that share ``key`` and ``order`` all stay."""
+    times = rows.select(F.col(key).alias("_key"), F.col(order).alias("_at")).distinct()
+    times = times.withColumn("replaced_at", F.lead("_at").over(Window.partitionBy("_key").orderBy("_at")))
+    same = F.col(key).eqNullSafe(F.col("_key")) & F.col(order).eqNullSafe(F.col("_at"))
+    return rows.distinct().join(times, same).select(*rows.columns, "replaced_at")

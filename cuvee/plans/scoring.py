@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from cuvee.functions.columns import all_finite
 from cuvee.operators import metrics
+from cuvee.operators.importance import permutation_importance
 from cuvee.operators.linear_model import LinearModel, model_from_weights
 from cuvee.operators.prepare import assemble_features, evaluation_rows
+from cuvee.operators.resampling import f1_difference
 from cuvee.operators.saved_models import for_every_model, measurement_array, model_prediction, model_table
 from cuvee.schema import FEATURE_ORDER, MEASUREMENTS, QUALITY
 from cuvee.sources.model_store import load_model, read_model_rows, save_model
@@ -273,3 +275,21 @@ g AS (SELECT model_id, sum(n) AS rows, sum(tp) / sum(n) AS accuracy, sum(n * 2.0
 SELECT model_id, rows, accuracy, f1, CAST(row_number() OVER (ORDER BY f1 DESC NULLS LAST, model_id) AS INTEGER) AS rank
 FROM g
 """
+
+
+def measurement_importance(spark: SparkSession, base_dir: str, model_id: int = 101, seed: int = 0) -> DataFrame:
+    """How much a saved model's validation F1 falls when one measurement is shuffled among the samples."""
+    rows = evaluation_rows(read_split(spark, base_dir, "validation"), MEASUREMENTS)
+    return permutation_importance(_model(spark, base_dir, model_id), rows, QUALITY, list(MEASUREMENTS), seed)
+
+
+def model_difference_interval(
+    spark: SparkSession, base_dir: str, model_a: int = 101, model_b: int = 102, seed: int = 0
+) -> DataFrame:
+    """Difference of two saved models' validation F1, with a 95% confidence interval."""
+    rows = evaluation_rows(read_split(spark, base_dir, "validation"), MEASUREMENTS)
+    for name, model_id in (("a", model_a), ("b", model_b)):
+        rows = _model(spark, base_dir, model_id).score(rows, probabilities=False).withColumnRenamed("prediction", name).drop("scores")
+    found = f1_difference(rows.select("sample_id", F.col(QUALITY).alias("label"), "a", "b"), seed=seed)
+    ids = [F.lit(m).cast("bigint").alias(name) for name, m in (("model_a", model_a), ("model_b", model_b))]
+    return found.select(*ids, "rows", "f1_a", "f1_b", "difference", "lower", "upper")

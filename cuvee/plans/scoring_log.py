@@ -371,3 +371,39 @@ SELECT model_id, CAST(k AS INTEGER) AS rank, sample_id, scored_at, label, predic
   FROM ({_COUNTED} AND probability IS NOT NULL AND NOT isnan(probability) AND prediction <> label) t) r
 WHERE k <= 20
 """
+
+
+def metrics_at_scoring_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accuracy and weighted F1 per model of the log without labels, from the sample version current at each prediction.
+
+    ``stale`` counts the predictions that were made from an older version than the current one."""
+    samples = read_split(spark, base_dir, "test").unionByName(read_split(spark, base_dir, "validation"))
+    label = F.when(is_present(QUALITY), F.col(QUALITY))
+    known = samples.groupBy("sample_id", "received_at").agg(F.min(label).alias("label"))
+    until = F.lead("received_at").over(Window.partitionBy("sample_id").orderBy("received_at"))
+    known = known.select(F.col("sample_id").alias("_id"), "received_at", "label", until.alias("until"))
+    log = read_table(spark, base_dir, "prediction_log")
+    log = log.groupBy(*log.columns).agg(F.count(F.lit(1)).alias("n"))
+    current = (F.col("scored_at") >= F.col("received_at")) & (F.col("until").isNull() | (F.col("scored_at") < F.col("until")))
+    joined = log.join(known, (F.col("sample_id") == F.col("_id")) & current, "left")
+    stale = F.when(F.col("label").isNotNull() & (F.col("received_at") > F.col("sample_received_at")), F.col("n")).otherwise(0)
+    cells = joined.groupBy("model_id", "label", "prediction").agg(F.sum("n").alias("n"), F.sum(stale).alias("stale"))
+    found = metrics.metrics_from_confusion(cells, ("model_id",))
+    return found.join(cells.groupBy("model_id").agg(F.sum("stale").alias("stale")), "model_id").select(
+        "model_id", "rows", "stale", "accuracy", "f1"
+    )
+
+
+METRICS_AT_SCORING_TIME_SQL = """
+WITH known AS (SELECT sample_id, received_at, min(quality) FILTER (quality IS NOT NULL AND NOT isnan(quality)) AS label
+               FROM (SELECT * FROM test_samples UNION ALL SELECT * FROM validation_samples) GROUP BY ALL),
+scored AS (SELECT p.*, k.received_at, k.label FROM prediction_log p
+           ASOF LEFT JOIN known k ON p.sample_id = k.sample_id AND p.scored_at >= k.received_at),
+src AS (SELECT * FROM scored WHERE label IS NOT NULL),
+a AS (SELECT model_id, label AS c, count(*) AS n, count_if(label = prediction) AS tp FROM src GROUP BY ALL),
+p AS (SELECT model_id, prediction AS c, count(*) AS m FROM src GROUP BY ALL),
+f AS (SELECT a.model_id, sum(n * 2.0 * tp / (n + coalesce(m, 0))) / sum(n) AS f1 FROM a LEFT JOIN p USING (model_id, c) GROUP BY ALL)
+SELECT s.model_id, count(label) AS rows, count_if(label IS NOT NULL AND received_at > sample_received_at) AS stale,
+       avg(CASE WHEN label IS NOT NULL THEN CAST(label = prediction AS INT) END) AS accuracy, any_value(f.f1) AS f1
+FROM scored s LEFT JOIN f ON s.model_id = f.model_id GROUP BY s.model_id
+"""

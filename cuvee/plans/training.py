@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -320,11 +321,15 @@ def train_validate_job(spark: SparkSession, base_dir: str, model_path: str | Non
     return train_validate(spark, read_split(spark, base_dir, "train"), read_split(spark, base_dir, "validation"), path)
 
 
+def _current_training_rows(samples: DataFrame) -> DataFrame:
+    """The rows to learn from, of the current version of each sample."""
+    # Only the columns the fit needs cross the per-sample shuffle.
+    return _cols(training_rows(latest_per_key(samples.select("sample_id", "received_at", QUALITY, *FEATURE_ORDER))))
+
+
 def retrain_on_current_samples(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
     """Retrain on the current version of each training sample and report validation metrics."""
-    # Only the columns the fit needs cross the per-sample shuffle.
-    current = latest_per_key(read_split(spark, base_dir, "train").select("sample_id", "received_at", QUALITY, *FEATURE_ORDER))
-    train = _persist(_cols(training_rows(current)))
+    train = _persist(_current_training_rows(read_split(spark, base_dir, "train")))
     validation = _cols(evaluation_rows(read_split(spark, base_dir, "validation")))
     path = model_path or new_work_dir(spark, "quality-model")
     try:
@@ -339,3 +344,29 @@ def retrain_on_current_samples(spark: SparkSession, base_dir: str, model_path: s
     finally:
         train.unpersist()
     return out
+
+
+def retrain_and_promote(spark: SparkSession, train: DataFrame, validation: DataFrame, model_path: str) -> DataFrame:
+    """Retrain on current samples, and replace the model at ``model_path`` only if the new one is better.
+
+    Both models are scored on the same validation rows. One row: model_id, rows, deployed_f1,
+    candidate_f1, promoted. On a tie, and without validation rows, the old model stays. The
+    new one keeps its model_id. It is saved in one step, so a run that fails leaves the old
+    model in use.
+    """
+    deployed = load_model(spark, model_path)
+    rows = _persist(_current_training_rows(train))
+    judged = _persist(_cols(evaluation_rows(validation)))
+    try:
+        candidate = replace(models.fit_logistic(rows), model_id=deployed.model_id)
+        old, new = (_score_metrics(_LinearPredictor(m).predict, judged, "validation").first() for m in (deployed, candidate))
+    finally:
+        rows.unpersist()
+        judged.unpersist()
+    promoted = new["f1"] is not None and new["f1"] > old["f1"]
+    if promoted:
+        save_model(spark, candidate, model_path)
+    return spark.createDataFrame(
+        [(deployed.model_id, old["rows"], old["f1"], new["f1"], promoted)],
+        "model_id bigint, rows bigint, deployed_f1 double, candidate_f1 double, promoted boolean",
+    )

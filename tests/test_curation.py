@@ -49,3 +49,34 @@ def test_interrupted_merge_is_ignored(spark, tmp_dir):
     assert curation.current_version(spark, table).collect() == first.collect()
     again = curation.merge_batch(spark, table, spark.createDataFrame(rows()[2:4], SCHEMA))
     assert curation.versions(spark, table) == [1, 2] and again.count() == 2
+
+
+def test_small_batch_rewrites_only_its_buckets(spark, tmp_dir):
+    first = spark.range(300).selectExpr("id AS sample_id", "timestamp'2025-01-01' AS received_at", "1.0D AS alcohol", "string(null) AS notes")
+    curation.merge_batch(spark, tmp_dir, first, buckets=16)
+    before = set(curation.current_version(spark, tmp_dir).inputFiles())
+    late = spark.createDataFrame([(5, T(2025, 2, 1), 2.0, "new"), (5, T(2024, 2, 1), 3.0, "old")], SCHEMA)
+    merged = curation.merge_batch(spark, tmp_dir, late)
+    after = set(merged.inputFiles())
+    assert len(before - after) == len(after - before) == 1
+    assert merged.count() == 300 and merged.where("sample_id = 5").first()["notes"] == "new"
+    # The earlier version can still be read, and what only it uses is listed.
+    assert curation.current_version(spark, tmp_dir, 1).where("notes = 'new'").count() == 0
+    assert [f.split("/data/")[1] in next(iter(before - after)) for f in curation.expired_folders(spark, tmp_dir)] == [True]
+    assert curation.expired_folders(spark, tmp_dir, keep=2) == []
+    # An empty batch changes nothing.
+    assert set(curation.merge_batch(spark, tmp_dir, late.limit(0)).inputFiles()) == after
+
+
+def test_history_keeps_every_version(spark, tmp_dir):
+    data = [*rows(), (1, T(2025, 1, 3), float("nan"), None), (1, T(2025, 1, 3), float("nan"), None), (None, T(2025, 1, 1), 1.0, None)]
+    key = lambda r: tuple((x is None, str(x)) for x in r)
+    want = set()
+    for r in data:
+        later = [s[1] for s in data if s[0] == r[0] and s[1] > r[1]]
+        want.add(key((*r, min(later, default=None))))
+    for name, order in (("forward", (0, 1, 2)), ("backward", (2, 1, 1, 0))):
+        for i in order:
+            history = curation.add_to_history(spark, os.path.join(tmp_dir, name), spark.createDataFrame(data[3 * i : 3 * i + 3], SCHEMA), buckets=4)
+        got = [key(r) for r in history.collect()]
+        assert len(got) == len(set(got)) and set(got) == want

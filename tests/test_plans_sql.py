@@ -36,6 +36,7 @@ CASES = {
     "metrics_by_producer": (scoring_log.metrics_by_producer, scoring_log.METRICS_BY_PRODUCER_SQL),
     "metrics_rollup_color_country": (scoring_log.metrics_rollup_color_country, scoring_log.METRICS_ROLLUP_COLOR_COUNTRY_SQL),
     "scoring_coverage": (scoring_log.scoring_coverage, scoring_log.SCORING_COVERAGE_SQL),
+    "metrics_at_scoring_time": (scoring_log.metrics_at_scoring_time, scoring_log.METRICS_AT_SCORING_TIME_SQL),
     "model_drift_by_producer": (scoring_log.model_drift_by_producer, scoring_log.MODEL_DRIFT_BY_PRODUCER_SQL),
     "calibration_by_bucket": (scoring_log.calibration_by_bucket, scoring_log.CALIBRATION_BY_BUCKET_SQL),
     "confident_errors_topk": (scoring_log.confident_errors_topk, scoring_log.CONFIDENT_ERRORS_TOPK_SQL),
