@@ -51,8 +51,7 @@ def with_permuted_values(groups: DataFrame, columns: list[str], seed: int) -> Da
     return places.join(donors, "rank").drop("rank")
 
 
-def _prediction(scores: list[Column]) -> Column:
-    scores = F.array(*scores)
+def _prediction(scores: Column) -> Column:
     return (F.array_position(scores, F.array_max(scores)) - 1).cast("double")
 
 
@@ -65,15 +64,16 @@ def permutation_importance(model: LinearModel, rows: DataFrame, label: str, meas
     spark = rows.sparkSession
     groups = rows.groupBy(label, *measurements).agg(F.count(F.lit(1)).alias("n")).persist(StorageLevel.MEMORY_AND_DISK)
     paired = with_permuted_values(groups, measurements, seed)
-    base = model.score_columns()
-    moved = {}
+    # A measurement moves each class's score by its weight times the change of its value.
+    steps = [F.struct(F.lit("").alias("column_name"), F.lit(0.0).alias("step"), F.array(*[F.lit(0.0)] * model.num_classes).alias("weights"))]
     for c in measurements:
-        weights = [ws[model.terms.index(c)] if c in model.terms else 0.0 for ws in model.coefficients]
-        step = F.col(f"other.{c}") - F.col(c)
-        moved[c] = _prediction([s + F.lit(w) * step if w else s for s, w in zip(base, weights)])
-    cases = [F.struct(F.lit(name).alias("column_name"), p.alias("prediction")) for name, p in [("", _prediction(base)), *moved.items()]]
-    counted = paired.select(F.col(label).alias("label"), F.explode(F.array(*cases)).alias("case"))
-    confusion = counted.groupBy("case.column_name", "label", "case.prediction").agg(F.count(F.lit(1)).alias("n"))
+        weights = [float(ws[model.terms.index(c)]) if c in model.terms else 0.0 for ws in model.coefficients]
+        change = F.col(f"other.{c}") - F.col(c)
+        steps.append(F.struct(F.lit(c).alias("column_name"), change.alias("step"), F.array(*map(F.lit, weights)).alias("weights")))
+    moved = paired.select(F.col(label).alias("label"), F.array(*model.score_columns()).alias("scores"), F.explode(F.array(*steps)).alias("case"))
+    moved = moved.withColumn("scores", F.zip_with("scores", "case.weights", lambda score, weight: score + weight * F.col("case.step")))
+    predicted = moved.select("case.column_name", "label", _prediction(F.col("scores")).alias("prediction"))
+    confusion = predicted.groupBy("column_name", "label", "prediction").agg(F.count(F.lit(1)).alias("n"))
     try:
         found = {r["column_name"]: r for r in metrics_from_confusion(confusion, ("column_name",)).collect()}
     finally:

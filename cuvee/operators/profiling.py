@@ -148,7 +148,7 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     MLlib computes the matrix with one distributed pass (a tree aggregation
     of the rows' Gram matrix); only the k x k matrix reaches the driver.
-    r(a, b) = r(b, a), r(a, a) = 1, and r is null when a column is constant.
+    r(a, b) = r(b, a), r(a, a) = 1, and r is null when a column is constant or no row is complete.
     """
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.stat import Correlation
@@ -160,7 +160,8 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     rows = df.where(pred).select(*[F.col(f"`{c}`").cast("double").alias(f"c{i}") for i, c in enumerate(cols)])
     vec = VectorAssembler(inputCols=[f"c{i}" for i in range(len(cols))], outputCol="v").transform(rows)
     spread = rows.agg(*[F.stddev_pop(f"c{i}").alias(f"c{i}") for i in range(len(cols))]).first()
-    matrix = Correlation.corr(vec, "v", "pearson").first()[0].toArray()
+    # Without a complete row every spread is null, and so is every r.
+    matrix = None if spread[0] is None else Correlation.corr(vec, "v", "pearson").first()[0].toArray()
     out = []
     for i, a in enumerate(cols):
         for j, b in enumerate(cols):

@@ -48,3 +48,10 @@ def test_outliers_on_a_constant_column(spark):
     df = spark.createDataFrame(rows, "sample_id bigint, a double, b double")
     got = sorted((r["sample_id"], r["column_name"], r["z"] is None) for r in outlier_values(df, ["a", "b"], keep=("sample_id",)).collect())
     assert got == [(50, "a", True), (50, "b", False)]
+
+
+def test_correlation_without_a_complete_row(spark):
+    from cuvee.operators.profiling import correlation_matrix
+
+    rows = correlation_matrix(spark.createDataFrame([(1.0, None)], "a double, b double"), ["a", "b"]).collect()
+    assert [tuple(r) for r in rows] == [("a", "a", None), ("a", "b", None), ("b", "a", None), ("b", "b", None)]

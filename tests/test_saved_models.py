@@ -81,9 +81,11 @@ def test_files_score_alike_in_any_header_style_and_order(spark, tmp_dir):
     write(tmp_dir + "/in", "header_only.csv", ";".join(names))
     alcohol = FEATURE_ORDER.index("alcohol")
     model = LinearModel("multinomial", FEATURE_ORDER, (10.0, 0.0), ((0.0,) * 11, tuple(float(i == alcohol) for i in range(11))))
-    got = {r["file_name"]: tuple(r)[1:] for r in file_jobs.score_files(spark, tmp_dir + "/in", model).collect()}
+    write(tmp_dir + "/in2", "plain.csv", plain)  # another file of the same name
+    got = {"/".join(r["file_name"].split("/")[-2:]): tuple(r)[1:] for r in file_jobs.score_files(spark, tmp_dir + "/in*", model).collect()}
     # Labels 0 1 0 1, predictions 0 0 1 1.
-    assert got == {"plain.csv": (1, 4, 0.5, 0.5), "turned.csv": (0, 4, 0.5, 0.5), "header_only.csv": (0, 0, None, None)}
+    half = (4, 0.5, 0.5)
+    assert got == {"in/plain.csv": (1, *half), "in2/plain.csv": (0, *half), "in/turned.csv": (0, *half), "in/header_only.csv": (0, 0, None, None)}
 
 
 def test_line_numbers_run_on_over_the_blocks_of_a_file(spark, tmp_dir):
