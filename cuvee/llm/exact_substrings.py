@@ -22,16 +22,16 @@ from cuvee.llm.storage import stored
 LENGTH = 100
 TRIGGER = 32
 PART_STARTS = 23
+SLICE_BYTES = 1 << 20
 
 
 class Phrases:
-    """The phrases of many texts. Phrase i holds the starts ``first[i]`` to ``last[i]``
+    """The phrases of many texts, which lie in ``data`` at the offsets ``at``. Phrase i holds the starts ``first[i]`` to ``last[i]``
     of strings of ``length`` bytes; ``anchor[i]`` is the hash of its trigger, the
     ``trigger`` bytes with the smallest hash in each of these strings."""
 
-    def __init__(self, column: pa.Array, length: int, trigger: int) -> None:
-        data, self.at = tokens.text_bytes(column)
-        self.data, self.length = data, length
+    def __init__(self, data: np.ndarray, at: np.ndarray, length: int, trigger: int) -> None:
+        self.data, self.at, self.length = data, at, length
         self.hashes = tokens.SpanHashes(data)
         ends = np.minimum(np.arange(len(data)) + trigger, len(data))
         rolling = self.hashes.of(np.arange(len(data)), ends)
@@ -50,15 +50,35 @@ class Phrases:
         return self.hashes.of(self.first, self.last + self.length)
 
 
+def _phrases(batches: Iterator[pa.RecordBatch], length: int, trigger: int, most: int | None = None) -> Iterator[tuple[Phrases, np.ndarray, np.ndarray]]:
+    """The phrases of about ``most`` bytes of text at a time, with the id of each
+    phrase's text and the phrase's place in it.
+
+    A longer text is taken in parts that overlap by one byte less than ``length``, so that
+    each string lies in exactly one. Phrases end at a part's end; strings that other texts
+    have in a longer phrase are then found by their suffixes."""
+    most = most or SLICE_BYTES
+    for batch in batches:
+        data, at = tokens.text_bytes(batch.column("text"))
+        ids, row = batch.column("id").to_numpy(), 0
+        while row < len(ids):
+            end = max(row + 1, int(np.searchsorted(at, at[row] + most, side="right")) - 1)
+            first, size = int(at[row]), int(at[end] - at[row])
+            for base in range(0, max(size - length + 1, 1), most):
+                last = min(base + most + length - 1, size)
+                offsets = at[row : end + 1] - first if size <= most else np.array([0, last - base])
+                found = Phrases(data[first + base : first + last], offsets, length, trigger)
+                yield found, ids[row:end][found.row], found.first - found.at[found.row] + base
+            row = end
+
+
 def _scan(documents: DataFrame, length: int, trigger: int, schema: str, rows: Callable) -> DataFrame:
-    """Apply ``rows`` (phrases, ids -> columns) to the documents slice by slice."""
+    """Apply ``rows`` (phrases, their ids and places -> columns) to the documents slice by slice."""
     names = [c.split()[0] for c in schema.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in tokens.slices(batches, "text"):
-            found = Phrases(batch.column("text"), length, trigger)
-            columns = rows(found, batch.column("id").to_numpy())
-            yield pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in columns], names)
+        for found in _phrases(batches, length, trigger):
+            yield pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in rows(*found)], names)
 
     return documents.mapInArrow(run, schema)
 
@@ -68,17 +88,16 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH, trigger: int = TR
     start earlier, in a text with a smaller id or further ahead in the same one."""
     spark = documents.sparkSession
 
-    def anchors(found: Phrases, ids: np.ndarray) -> list[np.ndarray]:
+    def anchors(found: Phrases, ids: np.ndarray, places: np.ndarray) -> list[np.ndarray]:
         return list(np.unique(found.anchor, return_counts=True))
 
     counted = _scan(documents, length, trigger, "anchor long, n long", anchors)
     repeated = counted.groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1").select("anchor")
     anchor_table = spark.sparkContext.broadcast(BitTable(repeated, 28))
 
-    def parse(found: Phrases, ids: np.ndarray) -> list[np.ndarray]:
+    def parse(found: Phrases, ids: np.ndarray, places: np.ndarray) -> list[np.ndarray]:
         some = anchor_table.value.has(found.anchor)
-        row, first = found.row[some], found.first[some]
-        return [found.anchor[some], found.contents()[some], ids[row], first - found.at[row], found.last[some] - first]
+        return [found.anchor[some], found.contents()[some], ids[some], places[some], (found.last - found.first)[some]]
 
     # The parse, without phrases whose trigger occurs once: none of their strings is repeated.
     parsed = stored(_scan(documents, length, trigger, "anchor long, phrase long, id long, first long, more long", parse), "parse")
@@ -94,18 +113,17 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH, trigger: int = TR
     phrase_table = spark.sparkContext.broadcast(BitTable(dictionary.select(entry.alias("entry")), 26))
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in tokens.slices(batches, "text"):
-            found, ids = Phrases(batch.column("text"), length, trigger), batch.column("id").to_numpy()
-            first = (found.first - found.at[found.row]).astype(np.uint64)
-            entry = found.contents() ^ (ids[found.row].astype(np.uint64) << np.uint64(32)) ^ first
+        for found, ids, places in _phrases(batches, length, trigger):
+            entry = found.contents() ^ (ids.astype(np.uint64) << np.uint64(32)) ^ places.astype(np.uint64)
             rows = []
             for k in np.flatnonzero(phrase_table.value.has(entry) & mixed_table.value.has(found.anchor)):
-                row, first, last, trigger_at = found.row[k], found.first[k], found.last[k] + 1, found.place[k]
+                first, last, trigger_at = found.first[k], found.last[k] + 1, found.place[k]
+                moved = places[k] - first
                 while first < last:
                     part = (trigger_at - first) // PART_STARTS
                     end = min(last, trigger_at - part * PART_STARTS + 1)
                     content = found.data[first : end - 1 + length].tobytes()
-                    rows.append((int(found.anchor[k].view(np.int64)), part, ids[row], first - found.at[row], content))
+                    rows.append((int(found.anchor[k].view(np.int64)), part, ids[k], first + moved, content))
                     first = end
             kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
             columns = zip(*rows, strict=True) if rows else [[]] * 5

@@ -29,7 +29,7 @@ def fingerprints(column: pa.Array, shingle: int = SHINGLE_WORDS) -> np.ndarray:
     starts = np.cumsum(counts) - counts
     first = np.repeat(found.row[:-1] - starts, counts) + np.arange(counts.sum())
     last = first + np.repeat(np.minimum(sizes, shingle), counts) - 1
-    text, digest = found.text.tobytes(), xxhash.xxh64_intdigest
+    text, digest = found.text.tobytes().replace(b"\xff", b"\0"), xxhash.xxh64_intdigest
     spans = zip(found.start[first].tolist(), found.end[last].tolist(), strict=True)
     hashes = np.fromiter((digest(text[a:b], SEED) for a, b in spans), np.uint64, len(first))
     out = np.zeros(len(sizes), np.uint64)

@@ -25,8 +25,10 @@ def byte_table(separators: np.ndarray) -> np.ndarray:
 
 #: Words are runs of 0-9, A-Z, a-z and everything outside ASCII.
 ALNUM_WORDS = byte_table(np.r_[0x00:0x30, 0x3A:0x41, 0x5B:0x61, 0x7B:0x80])
-#: Words are runs of anything but white space.
+#: Words are runs of anything but white space. A NUL, which may be part of them, becomes
+#: 0xFF, a byte that UTF-8 never uses.
 SPACED_WORDS = byte_table(np.r_[0x09:0x0E, 0x20])
+SPACED_WORDS[0] = 0xFF
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
