@@ -61,10 +61,13 @@ def plan_records(pages: DataFrame, min_revisit_bytes: int = MIN_REVISIT_BYTES) -
     )
 
 
-def write_archives(records: DataFrame, path: str, records_per_file: int = 5000) -> None:
+def write_archives(records: DataFrame, path: str, records_per_file: int = 5000, captured: Column | None = None) -> None:
     """Write planned records as gzipped WARC/1.1 files into the new folder ``path``.
 
+    ``captured`` is the time given to the records, by default that of writing.
+
     A revisit has the HTTP header alone, whose Content-Length is that of the full payload."""
+    captured = F.current_timestamp() if captured is None else captured
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
     name = lambda page: F.concat(F.lit(f"<{_ID}"), F.coalesce(page.cast("string"), F.lit("")), F.lit(">"))
     revisit = F.col("refers_to").isNotNull()
@@ -79,6 +82,7 @@ def write_archives(records: DataFrame, path: str, records_per_file: int = 5000)
         F.lit("WARC/1.1\r\n"),
         line("WARC-Type", F.when(revisit, F.lit("revisit")).otherwise(F.lit("response"))),
         line("WARC-Record-ID", name(F.col("page_id"))),
+        line("WARC-Date", F.date_format(F.to_utc_timestamp(captured, F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         line("WARC-Target-URI", F.regexp_replace(F.coalesce("url", F.lit("")), r"[\x00-\x20\x7F]", "%20")),
         line("WARC-Payload-Digest", digest),
         F.when(
@@ -148,14 +152,31 @@ def _member(data: bytes, at: int, step: int = 1 << 16) -> tuple[bytes, int | Non
     return b"".join(out), min(place, len(data)) - len(unpack.unused_data) if unpack.eof else None
 
 
+class _Marks:
+    """Finds where reading can go on. Each stretch of the data is searched once for each pattern."""
+
+    def __init__(self, data: bytes) -> None:
+        self.data, self.next = data, {_MEMBER: -1, _VERSION: -1}
+
+    def after(self, at: int, *patterns: re.Pattern[bytes]) -> int:
+        for pattern in patterns:
+            if self.next[pattern] <= at:
+                found = pattern.search(self.data, at + 1)
+                self.next[pattern] = found.start() if found else len(self.data)
+        return min(self.next[pattern] for pattern in patterns)
+
+
 def salvage(data: bytes, packed: bool = True) -> Iterator[tuple[int, int, dict[str, str] | None, bytes]]:
     """(start, end, header fields, block) of each sound record of an archive, and
     (start, end, None, b"") of each stretch of bytes that was given up.
 
     After a record or gzip member that fails its checks, reading goes on at the next
-    member or version line. Offsets are those in ``data``; records of one gzip member
-    share its offsets. Sound records before the damage in a broken member are kept."""
-    lost, at = None, 0
+    member or version line. Among gzip members only the next member counts: a version line
+    there can belong to damaged contents that did not compress. Offsets are those in
+    ``data``; records of one gzip member share its offsets. Of a broken member, those
+    records are kept whose payload has its stated digest."""
+    lost, at, marks = None, 0, _Marks(data)
+    members = packed and (data[:2] == b"\x1f\x8b" or data[1:3] == b"\x8b\x08")
 
     def gap(end: int) -> Iterator[tuple[int, int, None, bytes]]:
         if lost is not None and data[lost:end].strip(b"\0\r\n"):
@@ -164,20 +185,22 @@ def salvage(data: bytes, packed: bool = True) -> Iterator[tuple[int, int, dict[s
     while at < len(data):
         if packed and _MEMBER.match(data, at):
             inner, end = _member(data, at)
-            found = [(at, end or len(data), fields, block) for _, _, fields, block in salvage(inner, packed=False)]
+            members = True
+            until = end or marks.after(at, _MEMBER)
+            found = [(at, until, fields, block) for _, _, fields, block in salvage(inner, packed=False)]
             if end is None:
-                found = [x for x in found if x[2] is not None]
+                found = [x for x in found if x[2] and x[2].get("warc-type") == "response" and x[2].get("warc-payload-digest")]
         else:
             record = _parse_record(data, at)
             found, end = ([(at, record[2], *record[:2])], record[2]) if record else ([], None)
+            members = members and not record
         if end is not None:
             yield from gap(at)
             lost = None
         yield from found
         if end is None:
             lost = at if lost is None else lost
-            marks = [p.search(data, at + 1) for p in ((_MEMBER, _VERSION) if packed else (_VERSION,))]
-            end = min((m.start() for m in marks if m), default=len(data))
+            end = marks.after(at, *([_MEMBER] if members else [_MEMBER, _VERSION] if packed else [_VERSION]))
         at = end
     yield from gap(len(data))
 
