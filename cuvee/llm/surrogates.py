@@ -31,7 +31,9 @@ ENTITIES = "|".join(
 )
 LATIN = "ba de fi go lu ma ne ri so tu va ke li mo ra se"
 CYRILLIC = "ба де фи го лу ма не ри со ту ва ке ли мо ра се"
-MAX_DRAWS = 40
+GREEK = "βα δε φι γο λου μα νε ρι σο του βα κε λι μο ρα σε"
+#: From this draw on, addresses and numbers may be longer than the values that they replace.
+WIDER = 4
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -115,30 +117,37 @@ def identities(entity: Column) -> Column:
 def _made_name(identity: Column, digest: Column, draw: Column) -> Column:
     """A name of the same script and gender; later draws are longer, so they never run out."""
     cyrillic = identity.rlike(r"\p{IsCyrillic}")
-    syllables = F.split(F.when(cyrillic, F.lit(CYRILLIC)).otherwise(F.lit(LATIN)), " ")
+    greek = identity.rlike(r"\p{IsGreek}")
+    syllables = F.split(F.when(cyrillic, F.lit(CYRILLIC)).when(greek, F.lit(GREEK)).otherwise(F.lit(LATIN)), " ")
     parts = F.transform(F.sequence(F.lit(0), 3 + draw), lambda k: F.element_at(syllables, F.pmod(_number(digest, k), F.lit(16)) + 1))
     ending = (
-        F.when(identity.startswith("given-f:"), F.when(cyrillic, "на").otherwise("na"))
-        .when(identity.startswith("given-m:"), F.when(cyrillic, "н").otherwise("n"))
-        .otherwise(F.when(cyrillic, "к").otherwise("k"))
+        F.when(identity.startswith("given-f:"), F.when(cyrillic, "на").when(greek, "να").otherwise("na"))
+        .when(identity.startswith("given-m:"), F.when(cyrillic, "н").when(greek, "ν").otherwise("n"))
+        .otherwise(F.when(cyrillic, "к").when(greek, "κ").otherwise("k"))
     )
     return F.initcap(F.concat(F.array_join(parts, ""), ending))
 
 
-def _made_value(value: Column, kind: Column, digest: Column) -> Column:
-    """A value of the same kind and format."""
+def _made_value(value: Column, kind: Column, digest: Column, draw: Column) -> Column:
+    """A value of the same kind and format.
+
+    Short formats, such as addresses of four digits, can run out of values. So draws from
+    ``WIDER`` on take any address, and add a digit to a number for each draw."""
     user, domain = F.split_part(value, F.lit("@"), F.lit(1)), F.split_part(value, F.lit("@"), F.lit(2))
     ending = F.regexp_extract(F.lower(domain), r"\.(com|net|org)$", 1)
     host = F.array_join(F.transform(F.sequence(F.lit(40), F.lit(47)), lambda k: _letter(_number(digest, k), "abcdefghijklmnopqrstuvwxyz", F.lit("a"))), "")
     email = F.concat(_scrambled(user, digest), F.lit("@"), host, F.lit(".example."), F.when(ending == "", "com").otherwise(ending))
     octet = lambda o, i: (
-        F.when(F.length(o) == 1, F.pmod(_number(digest, i), F.lit(10)))
+        F.when(draw >= WIDER, _number(digest, i))
+        .when(F.length(o) == 1, F.pmod(_number(digest, i), F.lit(10)))
         .when(F.length(o) == 2, 10 + F.pmod(_number(digest, i), F.lit(90)))
         .otherwise(100 + F.pmod(_number(digest, i), F.lit(156)))
     )
     address = F.array_join(F.transform(F.split(value, r"\."), lambda o, i: octet(o, i).cast("string")), ".")
     country = F.regexp_extract(value, r"^\+\d{1,3}(?=[ .(-])", 0)
-    number = F.concat(country, _scrambled(value.substr(F.length(country) + 1, F.length(value)), digest))
+    more = F.transform(F.sequence(F.lit(WIDER), draw), lambda k: F.pmod(_number(digest, 32 + k), F.lit(10)).cast("string"))
+    longer = F.when(draw >= WIDER, F.array_join(more, "")).otherwise("")
+    number = F.concat(country, _scrambled(value.substr(F.length(country) + 1, F.length(value)), digest), longer)
     passes = lambda c: F.call_function("luhn_check", F.regexp_replace(c, "[^0-9]", ""))
     ends = lambda c: F.transform(F.sequence(F.lit(0), F.lit(9)), lambda d: F.concat(c.substr(F.lit(1), F.length(c) - 1), d.cast("string")))
     card = _let(_scrambled(value, digest), lambda c: F.when(passes(value), F.filter(ends(c), passes)[0]).otherwise(c))
@@ -156,15 +165,15 @@ def surrogate(entity: Column, key: str, draws: Column | None = None) -> Column:
     draw = lambda identity: F.lit(0) if draws is None else F.coalesce(F.element_at(draws, identity), F.lit(0))
     title, names = _names(entity)
     made = F.transform(names, lambda n: _let(_digest(n, key, draw(n)), lambda digest: _made_name(n, digest, draw(n))))
-    digest = _let(identities(entity)[0], lambda own: _digest(own, key, draw(own)))
-    value = _let(digest, lambda d: _let(_kind(entity), lambda kind: _made_value(entity, kind, d)))
+    drawn = lambda own: _let(_digest(own, key, draw(own)), lambda d: _let(_kind(entity), lambda kind: _made_value(entity, kind, d, draw(own))))
+    value = _let(identities(entity)[0], drawn)
     return F.when(_kind(entity) == "person", F.concat_ws(" ", title, F.array_join(made, " "))).otherwise(value)
 
 
 def _redraws(found: DataFrame, key: str) -> DataFrame | None:
     """(identity, draw) of those whose first surrogate is another's too, or somebody's real value."""
     now = found.groupBy("identity").agg(F.min("sample").alias("sample")).withColumn("draw", F.lit(0))
-    for _ in range(MAX_DRAWS):
+    while True:  # later draws come from ever more values, so clashes end
         one = F.create_map("identity", "draw")
         name = _let(_digest(F.col("identity"), key, F.col("draw")), lambda d: _made_name(F.col("identity"), d, F.col("draw")))
         kind = F.split_part("identity", F.lit(":"), F.lit(1))
@@ -181,7 +190,6 @@ def _redraws(found: DataFrame, key: str) -> DataFrame | None:
             changed = now.where("draw > 0").select("identity", "draw")
             return None if changed.isEmpty() else changed
         now = marked.select("identity", "sample", (F.col("draw") + clash.cast("int")).alias("draw"))
-    raise RuntimeError(f"some values still share a surrogate after {MAX_DRAWS} draws; there are too few values of that format")
 
 
 def replace_personal_data(documents: DataFrame, key: str, text: str = "text") -> DataFrame:
@@ -190,7 +198,7 @@ def replace_personal_data(documents: DataFrame, key: str, text: str = "text") ->
     Detected are e-mail and IP addresses, card, telephone and similar numbers, long hex
     secrets, and names after a title, which are then replaced all over their text. One value gets one surrogate in the whole corpus,
     in whatever format it is written, and two values never share one: after a first draw,
-    those that clash are drawn again. Without ``key`` the surrogates cannot be derived.
+    those that clash are drawn again, if need be in a longer format. Without ``key`` the surrogates cannot be derived.
     Null texts stay null; other columns, row order within a text and everything between
     entities stay as they are."""
     names = [f"`{c}`" for c in documents.columns]
