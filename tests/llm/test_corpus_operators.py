@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 
 from cuvee.llm import decontamination, embeddings, exact_substrings, language_model, passages, pieces, sharding, simhash, surrogates, warc
 from cuvee.llm.components import components
@@ -66,6 +67,27 @@ def test_salvage_goes_on_after_damage(packed):
     assert gap == (len(parts[0]), len(parts[0]) + len(broken))
 
 
+def test_damaged_contents_that_did_not_compress_are_no_records():
+    def record(n):
+        return b"WARC/1.1\r\nWARC-Record-ID: <%d>\r\nContent-Length: 9\r\n\r\nbody%05d\r\n\r\n" % (n, n)
+
+    parts = [gzip.compress(record(n), 0) for n in range(4)]
+    # One byte of the second record's contents is changed on purpose; its length still fits.
+    parts[1] = parts[1].replace(b"body00001", b"body00007")
+    found = list(warc.salvage(b"".join(parts)))
+    assert [f["warc-record-id"] for _, _, f, _ in found if f] == ["<0>", "<2>", "<3>"]
+    assert [(a, b) for a, b, f, _ in found if f is None] == [(len(parts[0]), len(parts[0] + parts[1]))]
+
+
+def test_records_of_a_broken_member_end_where_the_next_one_starts():
+    digest = hashlib.sha1(b"body").hexdigest().encode()
+    record = b"WARC/1.1\r\nWARC-Type: response\r\nWARC-Payload-Digest: sha1:%s\r\nContent-Length: 4\r\n\r\nbody\r\n\r\n" % digest
+    # The member's end is cut off on purpose.
+    broken, sound = gzip.compress(record + bytes(range(256)) * 50)[:-9], gzip.compress(record)
+    found = [(a, b) for a, b, f, _ in warc.salvage(broken + sound) if f]
+    assert found == [(0, len(broken)), (len(broken), len(broken + sound))]
+
+
 def test_benchmark_words_by_block(spark):
     item = prose(5, 14)
     docs = [*odd_texts(), (20, "x " + item.replace("k", "K").replace(" ", ", ") + " y"), (21, " ".join(item.split()[:9]))]
@@ -97,6 +119,11 @@ def test_near_copies_equal_brute_force(spark):
     assert got[1]["fingerprint"] == "0" * 16
 
 
+def test_a_nul_is_part_of_its_word():
+    (got,) = simhash.fingerprints(pa.array(["A\0b c"]))
+    assert got == xxhash.xxh64_intdigest(b"a\0b c", 42)
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(50, 51), (60, 60)], "a long, b long")
     got = {r["node"]: r["component"] for r in components(links).collect()}
@@ -119,6 +146,15 @@ def test_repeated_strings_equal_brute_force(spark):
         assert got[key]["n_removed"] == gone.sum()
 
 
+def test_repeats_in_a_text_longer_than_a_slice(spark):
+    long = prose(12, 300_000)
+    edge = exact_substrings.SLICE_BYTES
+    part = long.encode()[edge - 700 : edge + 700].decode("utf-8", "ignore")
+    docs = spark.createDataFrame([(1, long), (2, part), (3, prose(13, 100))], DOCS)
+    got = {r["doc_id"]: r["n_removed"] for r in exact_substrings.remove_repeats(docs).collect()}
+    assert len(long.encode()) > edge and got == {1: 0, 2: len(part.encode()), 3: 0}
+
+
 def test_repeated_passages_are_found_and_others_are_not(spark):
     passage = prose(20, 70).split()
     edited = passage[:30] + ["new"] + passage[31:]
@@ -184,6 +220,14 @@ def test_surrogates_keep_kind_and_identity(spark):
     assert names[1] == names[4].rstrip(".") and names[0].endswith("na")
 
 
+def test_a_format_that_runs_out_of_values_is_widened(spark):
+    # Made-up addresses: all that have four digits.
+    docs = spark.range(10_000).selectExpr("id as doc_id", "concat_ws('.', id div 1000, id div 100 % 10, id div 10 % 10, id % 10) as text")
+    rows = surrogates.replace_personal_data(docs, "test key").collect()
+    new = {r["text"] for r in rows}
+    assert len(new) == 10_000 and not any(len(t) == 7 for t in new)
+
+
 def test_names_are_replaced_where_they_stand_alone(spark):
     # Made-up personal data.
     texts = ["Mrs. Ana Bell came. Bell said that Ana's Bellows fell.", "Mr. J. Smith and Mr. K.Jones left; Smith ran.", "key " + "0af3" * 40 + " end"]
@@ -196,11 +240,11 @@ def test_names_are_replaced_where_they_stand_alone(spark):
 
 
 def test_language_model_tells_marks_from_words(spark):
-    rows = [(i, "xx", prose(i, 60)) for i in range(200)] + [(900, "xx", "#$% " * 50), (901, None, prose(901, 60)), (902, "xx", None)]
+    rows = [(i, "xx", prose(i, 60)) for i in range(200)] + [(900, "xx", "#$% " * 50), (901, None, prose(901, 60)), (902, "xx", None), (903, "xx", "string " * 60)]
     docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
     labels = spark.createDataFrame([(i, 1, 0) for i in range(100)], "doc_id long, quality int, toxic int")
     got = {r["doc_id"]: r["accepted"] for r in language_model.QualityFilter(docs, labels).judge(docs).collect()}
-    assert not got[900] and not got[902] and got[901]
+    assert not got[900] and not got[902] and not got[903] and got[901]
     assert sum(got[i] for i in range(100, 200)) >= 95  # held-out rows
 
 
@@ -209,20 +253,21 @@ def test_smoothed_probabilities_sum_to_one():
     assert np.allclose(language_model.smoothed(counts, np.full(8, 1 / 8)).sum(-1), 1)
 
 
-def test_pieces_round_trip_and_best_score(spark):
+def test_pieces_are_those_of_the_tokenizer_and_give_the_text_back(spark):
+    import sentencepiece
+
     model = pieces.Pieces(pieces.model_path())
-    texts = [(i, t) for i, t in enumerate([None, "", " ", "a  b\n\tc ▁ é 梦 \U0001f9ff", prose(3, 300), "the theme then"])]
-    encoded = pieces.encode(spark.createDataFrame(texts, DOCS), model)
-    assert {r["doc_id"]: r["decoded"] for r in pieces.decode(encoded, model).collect()} == dict(texts)
-
-    def best(word):
-        top = [0.0]
-        for end in range(1, len(word) + 1):
-            top.append(max(top[k] + model.score.get(word[k:end], model.unknown if end - k == 1 else -1e18) for k in range(end)))
-        return top[-1]
-
-    for word, ids in model.encode_words({" theme", " then", " the", " strength", "ab"}):
-        assert sum(model.score[model.bytes[i].decode()] for i in ids) == best(word)
+    own = [None, "", " ", "a  b\n\tc é 梦 \U0001f9ff", prose(3, 300), "the theme then aaaaaaa 2027", "Straße, naïve   été\0x", "a mark ▁ of its own"]
+    docs = spark.createDataFrame(list(enumerate(own)), DOCS)
+    encoded = pieces.encode(docs, model)
+    rows = pieces.decode(encoded, model).collect()
+    assert {r["doc_id"]: r["decoded"] for r in rows} == dict(enumerate(own))
+    library = sentencepiece.SentencePieceProcessor(model_file=pieces.model_path())
+    for r in rows[1:-1]:
+        assert r["piece_ids"] == library.encode(r["text"]), r["text"]
+    assert rows[0]["piece_ids"] is None and encoded.limit(0).count() == 0
+    with pytest.raises(ValueError, match="piece_ids"):
+        pieces.encode(encoded, model)
 
 
 def test_hashes_do_not_depend_on_place():
