@@ -188,9 +188,10 @@ def decode(documents: DataFrame, pieces: Pieces, ids: str = "piece_ids", to: str
                 batch = whole.slice(k, 500)
                 column = batch.column(ids)
                 data, at = tokens.text_bytes(value.take(column.flatten()))
-                ends = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(column), 0))])
-                buffers = [None, pa.py_buffer(at[ends]), pa.py_buffer(np.ascontiguousarray(data))]
-                texts = pc.binary_slice(pa.Array.from_buffers(pa.large_binary(), len(column), buffers), 1)
+                at = at[np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(column), 0))])]
+                data = np.delete(data, at[:-1][np.diff(at) > 0])  # the space before each text
+                at = np.concatenate([[0], np.cumsum(np.maximum(np.diff(at) - 1, 0))])
+                texts = pa.Array.from_buffers(pa.large_binary(), len(column), [None, pa.py_buffer(at), pa.py_buffer(data)])
                 texts = pc.if_else(column.is_valid(), texts, None)
                 try:
                     texts = texts.cast(pa.large_string())

@@ -265,6 +265,8 @@ def test_pieces_are_those_of_the_tokenizer_and_give_the_text_back(spark):
     library = sentencepiece.SentencePieceProcessor(model_file=pieces.model_path())
     for r in rows[1:-1]:
         assert r["piece_ids"] == library.encode(r["text"]), r["text"]
+    empty = pieces.encode(spark.createDataFrame([(i, "") for i in range(50)], DOCS).coalesce(1), model)
+    assert {r["decoded"] for r in pieces.decode(empty, model).collect()} == {""}
     assert rows[0]["piece_ids"] is None and encoded.limit(0).count() == 0
     with pytest.raises(ValueError, match="piece_ids"):
         pieces.encode(encoded, model)
