@@ -21,7 +21,6 @@ from cuvee.llm.storage import stored
 
 LENGTH = 100
 TRIGGER = 32
-PART_STARTS = 23
 SLICE_BYTES = 1 << 20
 
 
@@ -100,16 +99,20 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH, trigger: int = TR
         return [found.anchor[some], found.contents()[some], ids[some], places[some], (found.last - found.first)[some]]
 
     # The parse, without phrases whose trigger occurs once: none of their strings is repeated.
-    parsed = stored(_scan(documents, length, trigger, "anchor long, phrase long, id long, first long, more long", parse), "parse")
+    found = _scan(documents, length, trigger, "anchor long, phrase long, id long, first long, more long", parse)
     place = F.struct("id", "first")
-    dictionary = stored(parsed.groupBy("anchor", "phrase").agg(F.min(place).alias("place"), F.count("*").alias("n")), "dictionary")
-    own = dictionary.where("n > 1").select(F.col("anchor").alias("_anchor"), F.col("phrase").alias("_phrase"), "place")
-    later = parsed.join(own, (F.col("anchor") == F.col("_anchor")) & (F.col("phrase") == F.col("_phrase"))).where(place != F.col("place"))
+    # One shuffle brings together the phrases with one trigger, and so also equal phrases.
+    near, same = Window.partitionBy("anchor"), Window.partitionBy("anchor", "phrase")
+    parsed = found.repartition("anchor").sortWithinPartitions("anchor", "phrase").select(
+        "*", F.min(place).over(same).alias("of"), (F.min("phrase").over(near) != F.max("phrase").over(near)).alias("mixed")
+    )
+    parsed = stored(parsed.select("anchor", "phrase", "id", "first", "more", (place != F.col("of")).alias("again"), "mixed"), "parse")
+    later = parsed.where("again")
     # Different phrases with one trigger can share strings; only their suffixes are compared.
-    mixed = dictionary.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    mixed_table = spark.sparkContext.broadcast(BitTable(mixed, 26))
+    dictionary = parsed.where("mixed and not again")
+    mixed_table = spark.sparkContext.broadcast(BitTable(dictionary.select("anchor"), 26))
     # One number for a phrase at its first place, so that its later copies are not taken up again.
-    entry = F.col("phrase").bitwiseXOR(F.shiftleft("place.id", 32)).bitwiseXOR(F.col("place.first"))
+    entry = F.col("phrase").bitwiseXOR(F.shiftleft("id", 32)).bitwiseXOR(F.col("first"))
     phrase_table = spark.sparkContext.broadcast(BitTable(dictionary.select(entry.alias("entry")), 26))
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,30 +120,22 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH, trigger: int = TR
             entry = found.contents() ^ (ids.astype(np.uint64) << np.uint64(32)) ^ places.astype(np.uint64)
             rows = []
             for k in np.flatnonzero(phrase_table.value.has(entry) & mixed_table.value.has(found.anchor)):
-                first, last, trigger_at = found.first[k], found.last[k] + 1, found.place[k]
-                moved = places[k] - first
-                while first < last:
-                    part = (trigger_at - first) // PART_STARTS
-                    end = min(last, trigger_at - part * PART_STARTS + 1)
-                    content = found.data[first : end - 1 + length].tobytes()
-                    rows.append((int(found.anchor[k].view(np.int64)), part, ids[k], first + moved, content))
-                    first = end
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
-            columns = zip(*rows, strict=True) if rows else [[]] * 5
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(list(c), t) for c, t in zip(columns, kinds, strict=True)], ["anchor", "part", "id", "first", "content"]
-            )
-
-    # Equal strings have their trigger at one distance, so a part holds all that can be equal.
-    # The dictionary's bytes are shuffled, and only behind the shuffle become a row for each suffix.
-    each = documents.mapInArrow(suffixes, "anchor long, part long, id long, first long, content binary").repartition("anchor", "part")
+                content = found.data[found.first[k] : found.last[k] + length].tobytes()
+                rows.append((int(found.anchor[k].view(np.int64)), ids[k], places[k], content))
+            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
+            columns = zip(*rows, strict=True) if rows else [[]] * 4
+            yield pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(columns, kinds, strict=True)], ["anchor", "id", "first", "content"])
+
+    # Equal strings have the same trigger. The dictionary's bytes are shuffled, and only behind
+    # the shuffle become a row for each suffix.
+    each = documents.mapInArrow(suffixes, "anchor long, id long, first long, content binary").repartition("anchor")
     count = F.length("content") - length
     each = each.select("*", F.explode(F.sequence(F.lit(0), count)).alias("k"))
     string = F.expr(f"substring(content, k + 1, {length})")
     each = each.select(
-        "anchor", "part", "id", (F.col("first") + F.col("k")).alias("first"), F.xxhash64(string).alias("one"), F.xxhash64(F.lit(1), string).alias("two")
+        "anchor", "id", (F.col("first") + F.col("k")).alias("first"), F.xxhash64(string).alias("one"), F.xxhash64(F.lit(1), string).alias("two")
     )
-    same = Window.partitionBy("anchor", "part", "one", "two")
+    same = Window.partitionBy("anchor", "one", "two")
     again = each.withColumn("least", F.min(place).over(same)).where(place != F.col("least"))
     return later.select("id", "first", (F.col("first") + F.col("more")).alias("last")).union(again.select("id", "first", "first"))
 

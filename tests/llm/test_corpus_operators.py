@@ -11,6 +11,7 @@ import xxhash
 
 from cuvee.llm import decontamination, embeddings, exact_substrings, language_model, passages, pieces, sharding, simhash, surrogates, warc
 from cuvee.llm.components import components
+from cuvee.llm.storage import stored
 
 DOCS = "doc_id long, text string"
 WORDS = [a + b for a in "ka lo mi nu pe ra".split() for b in ("s", "t", "ring", "é")]
@@ -155,6 +156,16 @@ def test_repeats_in_a_text_longer_than_a_slice(spark):
     assert len(long.encode()) > edge and got == {1: 0, 2: len(part.encode()), 3: 0}
 
 
+def test_each_phrase_is_written_once(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(exact_substrings, "stored", lambda rows, purpose: written.append(stored(rows, purpose)) or written[-1])
+    text = prose(14, 300)
+    exact_substrings.repeated_spans(spark.createDataFrame([(1, text), (2, text)], "id long, text string"))
+    data = np.frombuffer(text.encode(), np.uint8)
+    phrases = exact_substrings.Phrases(data, np.array([0, len(data)]), exact_substrings.LENGTH, exact_substrings.TRIGGER)
+    assert sum(table.count() for table in written) == 2 * len(phrases.first)
+
+
 def test_repeated_passages_are_found_and_others_are_not(spark):
     passage = prose(20, 70).split()
     edited = passage[:30] + ["new"] + passage[31:]
