@@ -91,11 +91,11 @@ def approx_distinct_lots(samples: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def version_history(rows: DataFrame, key: str = "sample_id", order: str = "received_at") -> DataFrame:
+def version_history(rows: DataFrame, key: str = "sample_id", order: str = "received_at", part: str | None = None) -> DataFrame:
     """Distinct rows with ``replaced_at``: the next later ``order`` of the same ``key``, null for the current version.
 
-    Null equals null, and NaN equals NaN. Rows that share ``key`` and ``order`` all stay."""
-    times = rows.select(F.col(key).alias("_key"), F.col(order).alias("_at")).distinct()
-    times = times.withColumn("replaced_at", F.lead("_at").over(Window.partitionBy("_key").orderBy("_at")))
-    same = F.col(key).eqNullSafe(F.col("_key")) & F.col(order).eqNullSafe(F.col("_at"))
-    return rows.distinct().join(times, same).select(*rows.columns, "replaced_at")
+    Null equals null, and NaN equals NaN. Rows that share ``key`` and ``order`` all stay. The rows
+    are shuffled once, by ``part`` if given: a column that is the same for all rows of a key."""
+    part = part or key
+    later = Window.partitionBy(part, key).orderBy(F.unix_micros(order).desc()).rangeBetween(Window.unboundedPreceding, -1)
+    return rows.repartition(part).distinct().withColumn("replaced_at", F.min(order).over(later))

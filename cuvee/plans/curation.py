@@ -78,19 +78,19 @@ def _merge(
 ) -> DataFrame:
     found = _commits(spark, table_dir)
     buckets = found[0]["buckets"] if found else buckets
-    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    batch = batch.withColumn(_BUCKET, _bucket(buckets)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        touched = {r[0] for r in batch.select(_bucket(buckets)).distinct().collect()}
+        touched = {r[0] for r in batch.select(_BUCKET).distinct().collect()}
         if touched:
             before = [c for c in found if c["bucket"] in touched]
-            stored = spark.read.parquet(*_folders(table_dir, before)) if before else None
+            stored = spark.read.parquet(*_folders(table_dir, before)).withColumn(_BUCKET, _bucket(buckets)) if before else None
             folder, version = uuid.uuid4().hex, max((c["version"] for c in found), default=0) + 1
-            merged = combine(stored, batch).withColumn(_BUCKET, _bucket(buckets))
-            merged.repartition(_BUCKET).write.partitionBy(_BUCKET).parquet(f"{table_dir}/data/{folder}")
+            # Spark leaves this shuffle out where the rows already lie by bucket.
+            combine(stored, batch).repartition(_BUCKET).write.partitionBy(_BUCKET).parquet(f"{table_dir}/data/{folder}")
             commit = spark.createDataFrame([(version, b, buckets, folder) for b in sorted(touched)], COMMITS)
             commit.coalesce(1).write.parquet(f"{table_dir}/commits/{folder}")
         out = current_version(spark, table_dir)
-        return combine(None, batch) if out is None else out
+        return combine(None, batch).drop(_BUCKET) if out is None else out
     finally:
         batch.unpersist()
 
@@ -111,6 +111,6 @@ def add_to_history(spark: SparkSession, table_dir: str, batch: DataFrame, bucket
     ``replaced_at`` that is null or later than t. Late versions take their place in between."""
 
     def combine(stored: DataFrame | None, rows: DataFrame) -> DataFrame:
-        return version_history(rows if stored is None else stored.drop("replaced_at").unionByName(rows))
+        return version_history(rows if stored is None else stored.drop("replaced_at").unionByName(rows), part=_BUCKET)
 
     return _merge(spark, table_dir, batch, combine, buckets)

@@ -1,7 +1,7 @@
 import datetime
 import os
 
-from cuvee.operators.samples import latest_per_key
+from cuvee.operators.samples import latest_per_key, version_history
 from cuvee.plans import curation
 
 SCHEMA = "sample_id bigint, received_at timestamp, alcohol double, notes string"
@@ -80,3 +80,16 @@ def test_history_keeps_every_version(spark, tmp_dir):
             history = curation.add_to_history(spark, os.path.join(tmp_dir, name), spark.createDataFrame(data[3 * i : 3 * i + 3], SCHEMA), buckets=4)
         got = [key(r) for r in history.collect()]
         assert len(got) == len(set(got)) and set(got) == want
+
+
+def test_history_shuffles_its_rows_once(spark):
+    rows = spark.range(10).selectExpr("id as sample_id", "timestamp_seconds(id) as received_at", "id % 2 as part", "id * 0.5D as alcohol")
+    plan = version_history(rows, part="part").repartition("part")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+
+
+def test_history_of_equal_and_missing_times(spark):
+    rows = [(1, None, 0), (1, 10, 1), (1, 10, 2), (1, 10, 2), (1, 30, 3), (2, 20, 4)]
+    rows = spark.createDataFrame(rows, "sample_id long, s long, n long").selectExpr("sample_id", "timestamp_seconds(s) as received_at", "n")
+    got = version_history(rows).selectExpr("n", "unix_seconds(replaced_at)").collect()
+    assert sorted(map(tuple, got), key=lambda r: r[0]) == [(0, 10), (1, 30), (2, 30), (3, None), (4, None)]
