@@ -3,6 +3,7 @@
 import gzip
 import hashlib
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -259,6 +260,42 @@ def test_language_model_tells_marks_from_words(spark):
     assert sum(got[i] for i in range(100, 200)) >= 95  # held-out rows
 
 
+def test_perplexity_equals_brute_force_over_real_characters(spark):
+    learned = [prose(i, 30).title() + f" {i * 37} é梦" for i in range(30)]
+    asked = [learned[0], "Ka 12 梦é", "Ka 21 夢è", learned[3].swapcase(), "x", "", None]
+    seen = [Counter() for _ in range(5)]
+    for text in learned:
+        padded = "^^^^" + text  # no text has this mark
+        for k, own in enumerate(seen):
+            own.update(padded[i - k : i + 1] for i in range(4, len(padded)))
+    for k in range(4):
+        seen[k] = Counter(g[1:] for g in seen[k + 1])
+    discounts = []
+    for own in seen:
+        n1, n2, n3, n4 = (max(1, sum(n == k for n in own.values())) for k in (1, 2, 3, 4))
+        y = n1 / (n1 + 2 * n2)
+        cuts = (1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3)
+        discounts.append([0, *(min(max(c, k / 10), k) for k, c in enumerate(cuts, 1))])
+
+    def chance(gram):
+        if not gram:
+            return 1 / (len(seen[0]) + 1)
+        own, off = seen[len(gram) - 1], discounts[len(gram) - 1]
+        others = [n for g, n in own.items() if g[:-1] == gram[:-1]]
+        if not others:
+            return chance(gram[1:])
+        n = own.get(gram, 0)
+        return (n - off[min(n, 3)] + sum(off[min(o, 3)] for o in others) * chance(gram[1:])) / sum(others)
+
+    schema = "doc_id long, text string"
+    model = language_model.train(spark.createDataFrame(list(enumerate(learned)), schema).repartition(3))
+    got = language_model.with_perplexity(spark.createDataFrame(list(enumerate(asked)), schema), model, chunk_bytes=50).collect()
+    for r in got:
+        logs = [np.log(chance(("^^^^" + r["text"])[i : i + 5])) for i in range(len(r["text"] or ""))]
+        assert r["perplexity"] == (pytest.approx(np.exp(-np.mean(logs)), rel=1e-4) if logs else None), r["text"]
+    assert len(got) == len(asked)
+
+
 def test_smoothed_probabilities_sum_to_one():
     counts = np.random.default_rng(0).poisson(0.7, (8, 8))
     assert np.allclose(language_model.smoothed(counts, np.full(8, 1 / 8)).sum(-1), 1)
