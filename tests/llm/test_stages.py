@@ -59,3 +59,14 @@ def test_pipeline_applies_every_decision(spark, base_dir):
     left = [r["doc_id"] for r in rows]
     assert not {201, 202, 203, 204} & set(left) and left.count(7) == 1 and len(left) == 122
     assert all(r["piece_ids"].startswith("piece_ids ") and len(r["piece_ids_"]) > 80 for r in rows)
+
+
+def test_poor_text_is_told_by_its_very_characters(spark, base_dir):
+    # Made-up words in Greek letters; the last text has other letters in their places.
+    def spelled(seed, first):
+        return prose(seed, 80).translate({ord(c): first + k for k, c in enumerate("kalominuperstg")})
+
+    rows = [(i, "xx", spelled(i, 0x3B1)) for i in range(120)] + [(300, "xx", spelled(300, 0x3B1 + 17))]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    left = {r["doc_id"] for r in stages.drop_poor_text(spark, docs, base_dir).collect()}
+    assert 300 not in left and len(left) > 110
